@@ -2,8 +2,17 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+@F.pandas_udf(T.StringType())
+def nfc(text: pd.Series) -> pd.Series:
+    """Unicode NFC form (Spark SQL has no normalisation function; this runs
+    Arrow-batched, one vectorised call per batch)."""
+    return text.str.normalize("NFC")
 
 
 def _col(c) -> Column:
@@ -25,15 +34,15 @@ def squeeze_spaces(text) -> Column:
 def name_key(text) -> Column:
     """Person name key: trimmed, runs of spaces reduced to one, lower-cased,
     Unicode NFC."""
-    return F.lower(F.normalize(squeeze_spaces(text), "NFC"))
+    return nfc(F.lower(squeeze_spaces(text)))
 
 
 def title_key(text) -> Column:
     """Film title key: trimmed, runs of white space reduced to one space,
     Unicode NFC, then lower-cased."""
-    t = F.regexp_replace(_col(text), r"\s+", " ")
+    t = F.regexp_replace(_col(text), r"(?U)\s+", " ")
     t = F.regexp_replace(t, r"^ | $", "")
-    return F.lower(F.normalize(t, "NFC"))
+    return F.lower(nfc(t))
 
 
 def variant_key(text) -> Column:

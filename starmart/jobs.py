@@ -12,11 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .plans import analytics as an
 from .plans import dashboard as dash
+from .plans import estimates as est
+from .plans import feed as fd
 from .plans import mart
+from .plans import network as net
+from .plans import quality as qa
 from .runtime import input_tag, shared_root
 from .sources.store import TableStore
-from .sources.tables import STAGING, Sources
+from .sources.tables import Sources
 
 # ---------------------------------------------------------------------------
 # the mart
@@ -133,4 +138,269 @@ def publish_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.write("dashboard_report", report)
 
 
-__all__ = [name for name in dir() if not name.startswith("_")] + ["STAGING"]
+
+
+# ---------------------------------------------------------------------------
+# analytical reports
+# ---------------------------------------------------------------------------
+
+
+def genre_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources(spark, data_dir)
+    return an.genre_rating_summary(src.film_genres, src.film_ratings)
+
+
+def country_counts_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.country_counts_split(Sources(spark, data_dir).films)
+
+
+def language_counts_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.language_counts_split(Sources(spark, data_dir).films)
+
+
+def director_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources(spark, data_dir)
+    return an.director_rating_summary(src.people, src.director_credits, src.film_ratings)
+
+
+def top_rated_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources(spark, data_dir)
+    return an.top_rated_films(src.films, src.film_ratings)
+
+
+def top_films_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources(spark, data_dir)
+    return an.top_films_per_genre(src.film_genres, src.film_ratings)
+
+
+def director_cast_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources(spark, data_dir)
+    return an.director_cast_pairs(src.director_credits, src.cast_credits)
+
+
+def director_career_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources(spark, data_dir)
+    return an.director_career_span(src.director_credits, src.films)
+
+
+def cast_category_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources(spark, data_dir)
+    return an.cast_category_share_by_year(src.cast_credits, src.films)
+
+
+def usd_revenue_all_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.usd_revenue_all_films(Sources(spark, data_dir).films)
+
+
+def gross_currency_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.gross_currency_breakdown(Sources(spark, data_dir).films)
+
+
+def revenue_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.revenue_by_release_year(Sources(spark, data_dir).films)
+
+
+def films_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.films_per_year(Sources(spark, data_dir).films)
+
+
+def top_production_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.top_production_companies(Sources(spark, data_dir).films)
+
+
+def rating_rollup_genre_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources(spark, data_dir)
+    return an.rating_rollup_genre_year(src.films, src.film_genres, src.film_ratings)
+
+
+def genre_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.genre_cooccurrence(Sources(spark, data_dir).film_genres)
+
+
+def busiest_cast_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources(spark, data_dir)
+    return an.busiest_cast_members(src.cast_credits, src.people)
+
+
+def director_age_at_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources(spark, data_dir)
+    return an.director_age_at_release(src.people, src.films, src.director_credits)
+
+
+def duration_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources(spark, data_dir)
+    return an.duration_by_genre(src.films, src.film_genres)
+
+
+def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.rating_histogram(Sources(spark, data_dir).film_ratings)
+
+
+def vote_weighted_rating_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources(spark, data_dir)
+    return an.vote_weighted_rating_by_country(src.films, src.film_ratings)
+
+
+def title_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.title_collisions(Sources(spark, data_dir).films)
+
+
+def film_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.film_surrogate_keys(Sources(spark, data_dir).films)
+
+
+def denormalized_film_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources(spark, data_dir)
+    profile = an.denormalized_film_profile(
+        src.films, src.people, src.film_genres, src.film_ratings, src.director_credits, src.cast_credits
+    )
+    return mart_store(spark, data_dir).write("film_profile", profile)
+
+
+# ---------------------------------------------------------------------------
+# data-quality audits
+# ---------------------------------------------------------------------------
+
+
+def primary_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.primary_key_audit(Sources(spark, data_dir).staging())
+
+
+def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources(spark, data_dir)
+    tables = src.staging()
+    tables["rating_updates"] = src.rating_updates
+    return qa.foreign_key_audit(tables)
+
+
+def column_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.column_constraint_audit(Sources(spark, data_dir).staging())
+
+
+def rating_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.rating_range_audit(Sources(spark, data_dir).film_ratings)
+
+
+def null_token_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.null_token_audit(Sources(spark, data_dir).staging())
+
+
+def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources(spark, data_dir)
+    tables = src.staging()
+    tables["rating_updates"] = src.rating_updates
+    return qa.duplicate_row_report(tables)
+
+
+def namesake_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.namesake_report(Sources(spark, data_dir).people)
+
+
+def known_for_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources(spark, data_dir)
+    return qa.known_for_check(src.people, src.films, src.director_credits, src.cast_credits)
+
+
+def rating_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources(spark, data_dir)
+    return qa.rating_coverage(src.films, src.film_ratings)
+
+
+def text_variant_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources(spark, data_dir)
+    return qa.text_variant_report(src.film_genres, src.cast_credits)
+
+
+def film_link_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources(spark, data_dir)
+    return qa.film_link_completeness(src.films, src.film_genres, src.director_credits, src.cast_credits, src.film_ratings)
+
+
+def quarantine_orphan_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag every credit row; write accepted credits and quarantined credits
+    (with the reason) as two tables; return all flagged rows."""
+    src = Sources(spark, data_dir)
+    store = mart_store(spark, data_dir, "credit_quarantine")
+    flagged = qa.classify_credits(src.films, src.people, src.director_credits, src.cast_credits)
+    written = store.write("classified_credits", flagged)
+    store.write("accepted_credits", written.where(F.col("ok")).drop("reason"))
+    store.write("quarantined_credits", written.where(~F.col("ok")))
+    return written.select("credit", "movie_id", "name_id", "category", "ok", "reason")
+
+
+# ---------------------------------------------------------------------------
+# rating feed (batch)
+# ---------------------------------------------------------------------------
+
+
+def dedupe_rating_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the feed without re-delivered copies, partitioned by UTC event
+    day, and return it read back."""
+    feed = Sources(spark, data_dir).rating_updates
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    store = mart_store(spark, data_dir, "rating_feed")
+    written = store.write("snapshots", fd.dedupe_for_write(feed, parts), partition_by=["event_day"])
+    return written.select(*fd.SNAPSHOT_COLUMNS)
+
+
+def ratings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fd.ratings_as_of(Sources(spark, data_dir).rating_updates)
+
+
+def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the newest snapshot of each film into the ratings table.  The
+    table starts as the staging ratings; re-applying the feed is a no-op."""
+    src = Sources(spark, data_dir)
+    store = mart_store(spark, data_dir, "ratings_table")
+    name = "film_ratings"
+    if spark.catalog.tableExists(f"{store.database}.{name}"):
+        current = store.read(name)
+    else:
+        current = src.film_ratings
+    return store.swap(name, fd.upsert_ratings(current, src.rating_updates))
+
+
+def vote_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fd.vote_velocity(Sources(spark, data_dir).rating_updates)
+
+
+# ---------------------------------------------------------------------------
+# estimates
+# ---------------------------------------------------------------------------
+
+
+def approx_films_per_director(spark: SparkSession, data_dir: str) -> DataFrame:
+    return est.approx_films_per_director(Sources(spark, data_dir).director_credits)
+
+
+def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources(spark, data_dir)
+    return est.approx_duration_quantiles(src.films, src.film_genres)
+
+
+def approx_daily_active_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    return est.approx_daily_active_films(Sources(spark, data_dir).rating_updates)
+
+
+def approx_busiest_feed_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    return est.approx_busiest_feed_films(Sources(spark, data_dir).rating_updates)
+
+
+# ---------------------------------------------------------------------------
+# collaboration network
+# ---------------------------------------------------------------------------
+
+
+def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources(spark, data_dir)
+    return net.collaboration_components(src.director_credits, src.cast_credits)
+
+
+def separation_from_top_director(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources(spark, data_dir)
+    return net.separation_from_top_director(src.director_credits, src.cast_credits)
+
+
+def collaboration_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources(spark, data_dir)
+    return net.collaboration_rank(src.director_credits, src.cast_credits)
