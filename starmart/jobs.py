@@ -16,10 +16,12 @@ from .plans import analytics as an
 from .plans import dashboard as dash
 from .plans import estimates as est
 from .plans import feed as fd
+from .plans import loads as ld
 from .plans import mart
 from .plans import network as net
 from .plans import quality as qa
-from .runtime import input_tag, shared_root
+from .plans import refresh as rf
+from .runtime import checkpointed, input_tag, shared_root
 from .sources.store import TableStore
 from .sources.tables import Sources
 
@@ -404,3 +406,135 @@ def separation_from_top_director(spark: SparkSession, data_dir: str) -> DataFram
 def collaboration_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Sources(spark, data_dir)
     return net.collaboration_rank(src.director_credits, src.cast_credits)
+
+
+# ---------------------------------------------------------------------------
+# delivery loads
+# ---------------------------------------------------------------------------
+
+
+def load_delivery_file(spark: SparkSession, data_dir: str, kind: str, strict: bool = False) -> DataFrame:
+    """Parse one kind of delivered file, quarantine rejected records (file,
+    line, reason, record), fail in strict mode when any record is rejected,
+    and write the accepted rows as the typed staging table."""
+    src = Sources(spark, data_dir)
+    store = mart_store(spark, data_dir, "delivery")
+    spec = ld.FILES[kind]
+    parsed = checkpointed(ld.parse_kind(src.source_lines, kind))
+    store.write(f"quarantine_{spec.table}", parsed.where(~F.col("ok")).select("file_name", "line_no", "reason", "record"))
+    if strict:
+        rejected = parsed.where(~F.col("ok")).limit(1).count()
+        if rejected:
+            raise ld.RejectedRecords(f"{kind}: records were rejected; see quarantine_{spec.table}")
+    return store.write(spec.table, parsed.where(F.col("ok")).select(*ld.staging_columns(kind)))
+
+
+def load_movie_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_delivery_file(spark, data_dir, "movie.csv")
+
+
+def load_names_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_delivery_file(spark, data_dir, "names.csv")
+
+
+def load_ratings_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_delivery_file(spark, data_dir, "ratings.csv")
+
+
+def load_genre_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_delivery_file(spark, data_dir, "genre.csv")
+
+
+def load_director_mapping_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_delivery_file(spark, data_dir, "director_mapping.csv")
+
+
+def load_role_mapping_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_delivery_file(spark, data_dir, "role_mapping.csv")
+
+
+def load_delivery(spark: SparkSession, data_dir: str, strict: bool = False) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Load all six files of a delivery.  Returns the accepted staging
+    tables by table name and the per-file summary."""
+    src = Sources(spark, data_dir)
+    store = mart_store(spark, data_dir, "delivery")
+    recs = checkpointed(ld.delivery_records(src.source_lines))
+    parsed = {kind: checkpointed(ld.parse_kind(recs, kind, already_records=True)) for kind in ld.FILES}
+    rejected_all = []
+    for kind, p in parsed.items():
+        table = ld.FILES[kind].table
+        rejected_all.append(p.where(~F.col("ok")).select("file_name", "line_no", "reason", "record"))
+    unknown = recs.where(F.col("kind").isNull()).select(
+        "file_name", "line_no", F.lit("unknown_file").alias("reason"), "record"
+    )
+    quarantine = rejected_all[0]
+    for q in rejected_all[1:] + [unknown]:
+        quarantine = quarantine.unionByName(q)
+    store.write("quarantine", quarantine)
+    if strict and quarantine.limit(1).count():
+        raise ld.RejectedRecords("the delivery has rejected records; see the quarantine table")
+    accepted = {}
+    for kind, p in parsed.items():
+        table = ld.FILES[kind].table
+        accepted[table] = store.write(table, p.where(F.col("ok")).select(*ld.staging_columns(kind)))
+    return accepted, ld.summary(parsed, recs, src.source_lines)
+
+
+def delivery_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, summary = load_delivery(spark, data_dir)
+    return summary
+
+
+# ---------------------------------------------------------------------------
+# refreshes
+# ---------------------------------------------------------------------------
+
+
+def _delivered(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    accepted, _ = load_delivery(spark, data_dir)
+    return accepted
+
+
+def scd0_movie_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add delivered films to the film dimension; existing rows never
+    change.  Written to the unpublished slot, then published."""
+    src = Sources(spark, data_dir)
+    delivered = _delivered(spark, data_dir)
+    store = mart_store(spark, data_dir, "film_mart_refresh")
+    return store.swap("dim_movies", rf.refresh_movies(mart.dim_movies(src.films), delivered["films"]))
+
+
+def scd1_people_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overwrite person rows with delivered values and add new people."""
+    src = Sources(spark, data_dir)
+    delivered = _delivered(spark, data_dir)
+    store = mart_store(spark, data_dir, "film_mart_refresh")
+    return store.swap("people", rf.refresh_people(src.people, delivered["people"]))
+
+
+def scd0_genre_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources(spark, data_dir)
+    delivered = _delivered(spark, data_dir)
+    return rf.refresh_genres(mart.dim_genres(src.film_genres), delivered["film_genres"])
+
+
+def scd0_date_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources(spark, data_dir)
+    delivered = _delivered(spark, data_dir)
+    return rf.refresh_dates(mart.dim_date(src.films), delivered["films"])
+
+
+def refresh_film_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the mart, apply the delivery, publish the refreshed tables and
+    report their row counts."""
+    src = Sources(spark, data_dir)
+    staging = src.staging()
+    store = mart_store(spark, data_dir, "film_mart_refresh")
+    write_mart(spark, store, staging)
+    built = {name: store.read(name) for name in mart.MART_TABLES}
+    delivered = _delivered(spark, data_dir)
+    refreshed = rf.refreshed_mart(staging, built, delivered)
+    written = {}
+    for name in mart.MART_TABLES:
+        written[name] = store.swap(name, refreshed[name])
+    return _counts(spark, written)

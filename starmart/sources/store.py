@@ -35,7 +35,7 @@ class TableStore:
         return f"{_q(self.database)}.{_q(name)}"
 
     def path(self, name: str, slot: str | None = None) -> str:
-        return f"{self.root}/{name}" + (f"/slot={slot}" if slot else "")
+        return f"{self.root}/{name}" + (f"__slot_{slot}" if slot else "")
 
     def _register(self, name: str, location: str) -> None:
         self.ensure_database()
@@ -75,7 +75,7 @@ class TableStore:
         ``df`` may read the currently published version of ``name``.
         """
         current = self.location(name) if self.spark.catalog.tableExists(f"{self.database}.{name}") else ""
-        slot = "b" if current.rstrip("/").endswith("slot=a") else "a"
+        slot = "b" if current.rstrip("/").endswith("__slot_a") else "a"
         location = self.path(name, slot)
         df.write.mode("overwrite").format("parquet").save(location)
         self._register(name, location)
