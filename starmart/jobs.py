@@ -24,6 +24,7 @@ from .plans import refresh as rf
 from .runtime import checkpointed, input_tag, shared_root
 from .sources.store import TableStore
 from .sources.tables import Sources
+from .streaming import feed as sf
 
 # ---------------------------------------------------------------------------
 # the mart
@@ -538,3 +539,33 @@ def refresh_film_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in mart.MART_TABLES:
         written[name] = store.swap(name, refreshed[name])
     return _counts(spark, written)
+
+
+# ---------------------------------------------------------------------------
+# streams over the rating feed
+# ---------------------------------------------------------------------------
+
+
+def _stream_job(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Run a feed stream job over the feed files in ``data_dir`` until all
+    available input is processed; progress lives in a checkpoint under the
+    shared folder, so a rerun or restart continues where it stopped."""
+    base = f"{shared_root(spark)}/streams/{input_tag(data_dir)}/{name}"
+    stream = sf.feed_stream(spark, data_dir, "rating_updates*.parquet")
+    return sf.run_stream_job(stream, name, f"{base}/table", f"{base}/checkpoint")
+
+
+def stream_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream_job(spark, data_dir, "latest_ratings")
+
+
+def stream_daily_rating_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream_job(spark, data_dir, "daily_activity")
+
+
+def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream_job(spark, data_dir, "arrival_lateness")
+
+
+def stream_hot_film_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream_job(spark, data_dir, "film_bursts")
