@@ -57,15 +57,15 @@ def usd_status(gross) -> Column:
 
 
 def currency_prefix(gross) -> Column:
-    """Currency of a gross text: the part before the first space when it is
-    letters or ``$`` only; ``$`` directly followed by a digit counts as
-    ``$``; null, ``''`` and ``NULL`` give null; anything else ``other``."""
+    """Currency of a gross text: the part before the first space (the whole
+    text when it has none) when it is letters or ``$`` only; ``$`` directly
+    followed by a digit counts as ``$``; null, ``''`` and ``NULL`` give
+    null; anything else ``other``."""
     g = _col(gross)
     head = F.substring_index(g, " ", 1)
-    has_space = F.instr(g, " ") > 0
     return (
         F.when(g.isNull() | (g == "") | (g == "NULL"), F.lit(None).cast("string"))
         .when(g.rlike(r"^\$[0-9]"), F.lit("$"))
-        .when(has_space & head.rlike(r"^[A-Za-z$]+$"), head)
+        .when(head.rlike(r"^[A-Za-z$]+$"), head)
         .otherwise(F.lit("other"))
     )

@@ -64,6 +64,18 @@ def film_single_year(films: DataFrame) -> DataFrame:
     )
 
 
+def film_unique_year(films: DataFrame) -> DataFrame:
+    """(movie_id, year) for films with exactly one distinct non-null year
+    (null years are ignored)."""
+    return (
+        films.where(F.col("year").isNotNull())
+        .groupBy(F.col("id").alias("movie_id"))
+        .agg(F.count_distinct("year").alias("_years"), F.max("year").alias("year"))
+        .where(F.col("_years") == 1)
+        .select("movie_id", "year")
+    )
+
+
 def _smallest_name(people: DataFrame, id_name: str) -> DataFrame:
     return people.groupBy(F.col("id").alias(id_name)).agg(F.min("name").alias("name"))
 
@@ -256,7 +268,7 @@ def busiest_cast_members(cast_credits: DataFrame, people: DataFrame, k: int = 20
 
 def cast_category_share_by_year(cast_credits: DataFrame, films: DataFrame) -> DataFrame:
     """Share of actress credits among actor and actress credits per year."""
-    years = film_single_year(films).where(F.col("year").isNotNull())
+    years = film_unique_year(films)
     credits = cast_credits.distinct().withColumn("kind", F.lower(F.trim("category")))
     counted = credits.where(F.col("kind").isin("actor", "actress")).join(years, "movie_id", "inner")
     return (
