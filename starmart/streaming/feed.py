@@ -40,9 +40,10 @@ def feed_stream(spark: SparkSession, folder: str, file_glob: str = "rating_updat
     return reader.parquet(folder)
 
 
-def deduplicated(stream: DataFrame, arrival_delay: str = "1 hour") -> DataFrame:
+def deduplicated(stream: DataFrame, arrival_delay: str = "1 day") -> DataFrame:
     """Repeated snapshots removed; dedupe state older than the arrival
-    watermark is dropped."""
+    watermark is dropped.  ``arrival_delay`` is how far out of arrival order
+    the feed may deliver rows."""
     return stream.withWatermark("ingested_at", arrival_delay).dropDuplicates(["update_id", "ingested_at"])
 
 

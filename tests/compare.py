@@ -12,28 +12,22 @@ import duckdb
 TABLES = ("films", "people", "film_genres", "film_ratings", "director_credits", "cast_credits", "rating_updates", "source_lines")
 
 
-def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
+    return con.execute(sql).fetchall()
 
 
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float):
-        return ("f", round(v, 6)) if math.isfinite(v) else ("f", str(v))
-    if isinstance(v, decimal.Decimal):
-        return ("f", round(float(v), 6))
     if isinstance(v, bool):
         return ("b", v)
-    if isinstance(v, int):
-        return ("f", float(v))
+    if isinstance(v, (int, float, decimal.Decimal)):
+        return ("n", float(v))
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -45,9 +39,30 @@ def _norm(v):
     return ("s", str(v))
 
 
-def normalised(rows) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+def _sort_key(row):
+    def k(v):
+        if v is None:
+            return ("~",)
+        if v[0] == "n":
+            return ("n", round(v[1], 4) if math.isfinite(v[1]) else str(v[1]))
+        return (v[0], repr(v[1]))
+    return tuple(k(v) for v in row)
 
 
-def spark_rows(df) -> list[tuple]:
-    return [tuple(r) for r in df.collect()]
+def _close(a, b) -> bool:
+    if a is None or b is None:
+        return a is b
+    if a[0] != b[0]:
+        return False
+    if a[0] == "n":
+        return math.isclose(a[1], b[1], rel_tol=1e-9, abs_tol=1e-9)
+    if a[0] == "l":
+        return len(a[1]) == len(b[1]) and all(_close(x, y) for x, y in zip(a[1], b[1]))
+    return a == b
+
+
+def same_rows(left, right) -> bool:
+    """Order-insensitive multiset equality with a float tolerance."""
+    a = sorted((tuple(_norm(v) for v in r) for r in left), key=_sort_key)
+    b = sorted((tuple(_norm(v) for v in r) for r in right), key=_sort_key)
+    return len(a) == len(b) and all(len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y)) for x, y in zip(a, b))

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+sys.path.insert(0, os.path.dirname(__file__))
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,6 +20,7 @@ def spark():
         .appName("starmart-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
@@ -44,3 +48,8 @@ def sf_small(data_root) -> str:
 @pytest.fixture(scope="session")
 def sf_mid(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture()
+def scratch_dir() -> str:
+    return tempfile.mkdtemp(prefix="starmart-case-")
