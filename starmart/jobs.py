@@ -491,16 +491,29 @@ def delivery_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _delivered(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    accepted, _ = load_delivery(spark, data_dir)
-    return accepted
+def delivered_tables(
+    spark: SparkSession, data_dir: str, tables: list[str] | None = None, materialize: bool = False
+) -> dict[str, DataFrame]:
+    """Accepted delivery rows per staging table, as the load jobs accept
+    them, without writing quarantines.  The delivered records are
+    assembled once (checkpointed) and each requested file kind is parsed
+    from them lazily."""
+    wanted = tables or [spec.table for spec in ld.FILES.values()]
+    recs = checkpointed(ld.delivery_records(Sources(spark, data_dir).source_lines))
+    out = {}
+    for kind, spec in ld.FILES.items():
+        if spec.table in wanted:
+            parsed = ld.parse_kind(recs, kind, already_records=True)
+            accepted = parsed.where(F.col("ok")).select(*ld.staging_columns(kind))
+            out[spec.table] = checkpointed(accepted) if materialize else accepted
+    return out
 
 
 def scd0_movie_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add delivered films to the film dimension; existing rows never
     change.  Written to the unpublished slot, then published."""
     src = Sources(spark, data_dir)
-    delivered = _delivered(spark, data_dir)
+    delivered = delivered_tables(spark, data_dir, ["films"])
     store = mart_store(spark, data_dir, "film_mart_refresh")
     return store.swap("dim_movies", rf.refresh_movies(mart.dim_movies(src.films), delivered["films"]))
 
@@ -508,20 +521,20 @@ def scd0_movie_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd1_people_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite person rows with delivered values and add new people."""
     src = Sources(spark, data_dir)
-    delivered = _delivered(spark, data_dir)
+    delivered = delivered_tables(spark, data_dir, ["people"])
     store = mart_store(spark, data_dir, "film_mart_refresh")
     return store.swap("people", rf.refresh_people(src.people, delivered["people"]))
 
 
 def scd0_genre_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Sources(spark, data_dir)
-    delivered = _delivered(spark, data_dir)
+    delivered = delivered_tables(spark, data_dir, ["film_genres"])
     return rf.refresh_genres(mart.dim_genres(src.film_genres), delivered["film_genres"])
 
 
 def scd0_date_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Sources(spark, data_dir)
-    delivered = _delivered(spark, data_dir)
+    delivered = delivered_tables(spark, data_dir, ["films"])
     return rf.refresh_dates(mart.dim_date(src.films), delivered["films"])
 
 
@@ -533,12 +546,9 @@ def refresh_film_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     store = mart_store(spark, data_dir, "film_mart_refresh")
     write_mart(spark, store, staging)
     built = {name: store.read(name) for name in mart.MART_TABLES}
-    delivered = _delivered(spark, data_dir)
-    refreshed = rf.refreshed_mart(staging, built, delivered)
-    written = {}
-    for name in mart.MART_TABLES:
-        written[name] = store.swap(name, refreshed[name])
-    return _counts(spark, written)
+    delivered = delivered_tables(spark, data_dir, materialize=True)
+    written = rf.refreshed_mart(staging, built, delivered, store.swap)
+    return _counts(spark, {name: written[name] for name in mart.MART_TABLES})
 
 
 # ---------------------------------------------------------------------------

@@ -107,16 +107,22 @@ def bfs_levels(links: DataFrame, source: DataFrame, max_levels: int = 10_000) ->
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-9,
-    max_iter: int = 500,
-    check_every: int = 5,
+    tol: float = 1e-5,
+    round_steps: int = 10,
+    max_rounds: int = 100,
 ) -> DataFrame:
     """PageRank of an undirected graph given as distinct (a, b) edges.
 
     r(v) = (1 - d)/N + d * sum over neighbours u of r(u)/deg(u).  Starts
-    from the degree distribution (the undamped stationary vector) and stops
-    when the largest relative change between iterations is below ``tol``.
-    Returns (node, rank).
+    from the degree distribution (the undamped stationary vector).  Steps
+    run in rounds of ``round_steps``: inside a round the steps stay lazy
+    (one plan, no intermediate jobs); at the end of a round the last two
+    iterates two steps apart are checkpointed and combined as
+    (x[k+2] - d^2 x[k]) / (1 - d^2), which removes the error components
+    that decay slowest (eigenvalues +1 and -1 of the walk, the latter
+    present because the credit graph is bipartite).  Stops when the largest
+    relative change over those two steps is below ``tol``; the remaining
+    error is then a few times ``tol`` smaller.  Returns (node, rank).
     """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     degree = both.groupBy("a").agg(F.count(F.lit(1)).alias("deg"))
@@ -124,21 +130,23 @@ def pagerank(
     stats = degree.agg(F.count(F.lit(1)).alias("n"), F.sum("deg").alias("m")).first()
     n, two_m = int(stats["n"]), float(stats["m"])
     teleport = (1.0 - damping) / n
-    ranks = checkpointed(degree.select(F.col("a").alias("node"), (F.col("deg") / F.lit(two_m)).alias("rank")))
-    for i in range(1, max_iter + 1):
+
+    def step(ranks: DataFrame) -> DataFrame:
         contrib = weighted.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
             F.sum(F.col("rank") * F.col("w")).alias("s")
         )
-        new_ranks = checkpointed(contrib.select("node", (F.lit(teleport) + F.lit(damping) * F.col("s")).alias("rank")))
-        if i % check_every == 0:
-            change = (
-                new_ranks.join(ranks.withColumnRenamed("rank", "old"), "node")
-                .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("d"))
-                .first()["d"]
-            )
-            ranks = new_ranks
-            if change is not None and change < tol:
-                break
-        else:
-            ranks = new_ranks
-    return ranks
+        return contrib.select("node", (F.lit(teleport) + F.lit(damping) * F.col("s")).alias("rank"))
+
+    ranks = checkpointed(degree.select(F.col("a").alias("node"), (F.col("deg") / F.lit(two_m)).alias("rank")))
+    d2 = damping * damping
+    for _ in range(max_rounds):
+        for _ in range(round_steps - 2):
+            ranks = step(ranks)
+        before = checkpointed(ranks)
+        after = checkpointed(step(step(before)))
+        paired = after.join(before.withColumnRenamed("rank", "old"), "node")
+        change = paired.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("c")).first()["c"]
+        ranks = checkpointed(paired.select("node", ((F.col("rank") - F.lit(d2) * F.col("old")) / F.lit(1.0 - d2)).alias("rank")))
+        if change is not None and change < tol:
+            return ranks
+    raise RuntimeError("pagerank did not converge")

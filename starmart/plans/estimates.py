@@ -22,12 +22,16 @@ def approx_duration_quantiles(films: DataFrame, film_genres: DataFrame, accuracy
     """Estimated median and 90th percentile of duration per genre over the
     distinct (film, duration) pairs of its films; exact film counts."""
     values = films.where(F.col("duration").isNotNull()).select(F.col("id").alias("movie_id"), "duration").distinct()
-    links = film_genres.select("movie_id", "genre").distinct().join(values, "movie_id", "inner")
-    q = links.groupBy("genre").agg(
-        F.count_distinct("movie_id").alias("films"),
-        approx_quantiles("duration", [0.5, 0.9], accuracy).alias("_q"),
+    film_links = film_genres.select("movie_id", "genre").distinct()
+    links = film_links.join(values, "movie_id", "inner")
+    # the exact film count and the sketch are separate aggregates, so the
+    # sketch is not computed once per distinct film (distinct aggregates
+    # would expand every row)
+    films = links.select("genre", "movie_id").distinct().groupBy("genre").agg(F.count(F.lit(1)).alias("films"))
+    q = links.groupBy("genre").agg(approx_quantiles("duration", [0.5, 0.9], accuracy).alias("_q"))
+    return q.join(films, "genre").select(
+        "genre", "films", F.col("_q")[0].cast("long").alias("p50"), F.col("_q")[1].cast("long").alias("p90")
     )
-    return q.select("genre", "films", F.col("_q")[0].cast("long").alias("p50"), F.col("_q")[1].cast("long").alias("p90"))
 
 
 def approx_daily_active_films(feed: DataFrame, lg_k: int = 12) -> DataFrame:

@@ -8,6 +8,8 @@ credits, and the fact, are rebuilt from the refreshed inputs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,13 +51,19 @@ def refreshed_mart(
     staging: dict[str, DataFrame],
     built: dict[str, DataFrame],
     delivered: dict[str, DataFrame],
+    publish: Callable[[str, DataFrame], DataFrame],
 ) -> dict[str, DataFrame]:
-    """The six mart tables after applying ``delivered`` staging rows to a
-    mart ``built`` from ``staging``."""
-    movies = refresh_movies(built["dim_movies"], delivered["films"])
-    people = refresh_people(staging["people"], delivered["people"])
-    genres = refresh_genres(built["dim_genres"], delivered["film_genres"])
-    dates = refresh_dates(built["dim_date"], delivered["films"])
+    """Apply ``delivered`` staging rows to a mart ``built`` from ``staging``.
+
+    ``publish(name, df)`` stores a refreshed table and returns it read
+    back; the tables that depend on it are built from the stored version,
+    so no refreshed input is computed twice.  Returns the six published
+    mart tables.
+    """
+    movies = publish("dim_movies", refresh_movies(built["dim_movies"], delivered["films"]))
+    people = publish("people", refresh_people(staging["people"], delivered["people"]))
+    genres = publish("dim_genres", refresh_genres(built["dim_genres"], delivered["film_genres"]))
+    dates = publish("dim_date", refresh_dates(built["dim_date"], delivered["films"]))
     films = movies.select(F.col("movie_id").alias("id"), *mart.FILM_COLUMNS)
     inputs = {
         "films": films,
@@ -67,9 +75,9 @@ def refreshed_mart(
     }
     return {
         "dim_movies": movies,
-        "dim_directors": mart.dim_directors(people, inputs["director_credits"]),
+        "dim_directors": publish("dim_directors", mart.dim_directors(people, inputs["director_credits"])),
         "dim_genres": genres,
-        "dim_roles": mart.dim_roles(people, inputs["cast_credits"]),
+        "dim_roles": publish("dim_roles", mart.dim_roles(people, inputs["cast_credits"])),
         "dim_date": dates,
-        "fact_ratings": mart.build_fact(inputs, genres),
+        "fact_ratings": publish("fact_ratings", mart.build_fact(inputs, genres)),
     }
