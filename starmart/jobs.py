@@ -579,3 +579,9 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hot_film_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stream_job(spark, data_dir, "film_bursts")
+
+
+def literal_fact_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of the fact table as the original script literally builds
+    it, computed from per-film factors instead of building it."""
+    return mart.literal_fact_size(Sources(spark, data_dir).staging())

@@ -172,3 +172,42 @@ def build_fact(staging: dict[str, DataFrame], genres: DataFrame | None = None) -
 
 
 MART_TABLES = ("dim_movies", "dim_directors", "dim_genres", "dim_roles", "dim_date", "fact_ratings")
+
+
+def literal_fact_size(staging: dict[str, DataFrame]) -> DataFrame:
+    """Rows of the rating fact as the original script literally builds it
+    (genres joined on the genre name, people on the person id alone,
+    numbered before its ``DISTINCT``), computed without building it.
+
+    Each rating row of film f contributes the product of four factors, each
+    at least 1: f's film rows; the sum over f's genre rows of all genre rows
+    with that genre; the sum over f's director rows of that person's
+    director-dimension rows; the sum over f's cast rows of that person's
+    role-dimension rows.  Every factor is an aggregate per film or per key,
+    joined on the film id, so the count costs a few shuffles however large
+    the literal table would be.  Returns one row: (rating_rows, fact_rows).
+    """
+    films, genres = staging["films"], staging["film_genres"]
+    one = F.lit(1).cast("long")
+    film_rows = films.groupBy(F.col("id").alias("movie_id")).agg(F.count(F.lit(1)).alias("f1"))
+    per_genre = genres.groupBy("genre").agg(F.count(F.lit(1)).alias("n_genre"))
+    f2 = genres.join(per_genre, "genre").groupBy("movie_id").agg(F.sum("n_genre").alias("f2"))
+    dir_rows = dim_directors(staging["people"], staging["director_credits"]).groupBy(F.col("director_id").alias("name_id")).agg(F.count(F.lit(1)).alias("n"))
+    f3 = (
+        staging["director_credits"].join(dir_rows, "name_id", "left")
+        .groupBy("movie_id").agg(F.sum(F.coalesce("n", one)).alias("f3"))
+    )
+    role_rows = dim_roles(staging["people"], staging["cast_credits"]).groupBy(F.col("role_id").alias("name_id")).agg(F.count(F.lit(1)).alias("n"))
+    f4 = (
+        staging["cast_credits"].join(role_rows, "name_id", "left")
+        .groupBy("movie_id").agg(F.sum(F.coalesce("n", one)).alias("f4"))
+    )
+    per_rating = (
+        staging["film_ratings"].select("movie_id")
+        .join(film_rows, "movie_id", "left")
+        .join(f2, "movie_id", "left")
+        .join(f3, "movie_id", "left")
+        .join(f4, "movie_id", "left")
+        .select((F.coalesce("f1", one) * F.coalesce("f2", one) * F.coalesce("f3", one) * F.coalesce("f4", one)).cast("decimal(38,0)").alias("rows"))
+    )
+    return per_rating.agg(F.count(F.lit(1)).alias("rating_rows"), F.sum("rows").cast("long").alias("fact_rows"))

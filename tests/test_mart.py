@@ -98,3 +98,32 @@ def test_money_parsing(spark):
     assert got["$ NULL"][1] == "missing" and got["NULL"][1] == "missing" and got[""][1] == "missing" and got[None][1] == "missing"
     assert got["INR 5"] == (None, "other_currency")
     assert got["$ 1 250 000"] == (1250000, "usd") and got["$ 99999999999"] == (99999999999, "usd")
+
+
+def test_literal_fact_size_equals_literal_join(spark, sf_small):
+    """The factor formula equals a brute-force count of the literal join
+    chain (run in DuckDB over the smallest tables)."""
+    import duckdb
+    import os
+
+    from starmart.sources.tables import Sources
+
+    got = mart.literal_fact_size(Sources(spark, sf_small).staging()).first()
+    con = duckdb.connect()
+    for t in ("films", "people", "film_genres", "film_ratings", "director_credits", "cast_credits"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf_small, t + '.parquet')}')")
+    brute = con.execute("""
+        WITH dg AS (SELECT ROW_NUMBER() OVER (ORDER BY genre) AS genre_id, genre FROM film_genres),
+        dd AS (SELECT DISTINCT id AS director_id, name, date_of_birth, height FROM people WHERE id IN (SELECT name_id FROM director_credits)),
+        dr AS (SELECT DISTINCT p.id AS role_id, c.category, p.name, p.date_of_birth, p.height FROM people p JOIN cast_credits c ON p.id = c.name_id),
+        ddate AS (SELECT DISTINCT date_published AS date_id FROM films WHERE date_published IS NOT NULL)
+        SELECT COUNT(*) FROM film_ratings r
+        LEFT JOIN films m ON r.movie_id = m.id
+        LEFT JOIN film_genres g ON r.movie_id = g.movie_id
+        LEFT JOIN dg ON g.genre = dg.genre
+        LEFT JOIN ddate d ON m.date_published = d.date_id
+        LEFT JOIN director_credits dm ON r.movie_id = dm.movie_id
+        LEFT JOIN dd ON dm.name_id = dd.director_id
+        LEFT JOIN cast_credits rm ON r.movie_id = rm.movie_id
+        LEFT JOIN dr ON rm.name_id = dr.role_id""").fetchone()[0]
+    assert got["fact_rows"] == brute
