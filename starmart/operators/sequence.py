@@ -42,24 +42,29 @@ def with_previous(
     """Add, for every row, the columns ``ts``, ``tiebreak`` and ``carry`` of
     the same key's previous row in (ts, tiebreak) order, as
     ``<prefix><column>`` (null for a key's first row).  (ts, tiebreak) must be
-    unique within a key."""
+    unique within a key.
+
+    One shuffle on (key, bucket) feeds both the in-bucket window and the
+    table of last rows per bucket; that small table is shuffled on the key
+    to carry each bucket's last row into the next bucket.
+    """
     cols = list(dict.fromkeys([ts, tiebreak, *carry]))
     base = _bucketed(df, ts, bucket_micros)
     w = Window.partitionBy(key, _B).orderBy(F.col(ts), F.col(tiebreak))
     local = base.select(
         "*",
         F.row_number().over(w).alias("_sq_pos"),
+        F.lead(F.col(ts)).over(w).isNull().alias("_sq_is_last"),
         *[F.lag(c).over(w).alias(f"_sq_prev_{c}") for c in cols],
     )
-    last = base.groupBy(key, _B).agg(F.max_by(F.struct(*cols), F.struct(F.col(ts), F.col(tiebreak))).alias("_sq_last"))
+    last = local.where("_sq_is_last").select(key, _B, F.struct(*cols).alias("_sq_last"))
     carried = last.select(key, _B, F.lag("_sq_last").over(Window.partitionBy(key).orderBy(_B)).alias("_sq_carry"))
     joined = local.join(carried, [key, _B], "left")
     first = F.col("_sq_pos") == 1
-    out = joined.select(
+    return joined.select(
         *df.columns,
         *[F.when(first, F.col("_sq_carry")[c]).otherwise(F.col(f"_sq_prev_{c}")).alias(f"{prefix}{c}") for c in cols],
     )
-    return out
 
 
 def runs(
@@ -81,9 +86,14 @@ def runs(
         ts,
         bucket_micros,
     )
-    w = Window.partitionBy(key, _B).orderBy(F.col(ts), F.col(tiebreak)).rowsBetween(Window.unboundedPreceding, 0)
-    local = flagged.withColumn("_sq_local", F.sum("_sq_start").over(w))
-    per_bucket = flagged.groupBy(key, _B).agg(F.sum("_sq_start").alias("_sq_n"))
+    w = Window.partitionBy(key, _B).orderBy(F.col(ts), F.col(tiebreak))
+    local = flagged.select(
+        "*",
+        F.sum("_sq_start").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_sq_local"),
+        F.lead(F.col(ts)).over(w).isNull().alias("_sq_is_last"),
+    )
+    # the last row of a bucket carries the bucket's start count
+    per_bucket = local.where("_sq_is_last").select(key, _B, F.col("_sq_local").alias("_sq_n"))
     offsets = per_bucket.select(
         key,
         _B,

@@ -21,8 +21,11 @@ SIX_HOURS_MICROS = 6 * 3_600_000_000
 
 
 def distinct_snapshots(feed: DataFrame) -> DataFrame:
-    """One row per ``update_id`` (copies are identical, any one serves)."""
-    return feed.dropDuplicates(["update_id"])
+    """One row per ``update_id``.  Copies of a snapshot are identical rows,
+    so a plain ``distinct`` removes them; it plans a hash aggregate with no
+    buffers, where keeping one row per ``update_id`` would need a sort-based
+    ``first`` per column."""
+    return feed.distinct()
 
 
 def dedupe_for_write(feed: DataFrame, partitions: int) -> DataFrame:
@@ -30,7 +33,9 @@ def dedupe_for_write(feed: DataFrame, partitions: int) -> DataFrame:
     (event_day, update_id) so that the dedupe and the day-partitioned write
     share one shuffle and each task writes a few contiguous days."""
     with_day = feed.withColumn("event_day", utc_day("updated_at"))
-    return with_day.repartitionByRange(partitions, "event_day", "update_id").dropDuplicates(["event_day", "update_id"])
+    # the range partitioning on (event_day, update_id) already clusters
+    # identical rows, so the distinct adds no shuffle of its own
+    return with_day.repartitionByRange(partitions, "event_day", "update_id").distinct()
 
 
 def ratings_as_of(feed: DataFrame, as_of: str = "2025-01-01 00:00:00") -> DataFrame:

@@ -96,6 +96,10 @@ def _known_keys(links: DataFrame, people: DataFrame) -> DataFrame:
     )
 
 
+def _by_film(df: DataFrame) -> DataFrame:
+    return df.repartition(F.col("f"))
+
+
 def fact_ratings(
     films: DataFrame,
     people: DataFrame,
@@ -114,14 +118,16 @@ def fact_ratings(
     role key, date and rating, ascending with nulls last.
     """
     genres = genres if genres is not None else dim_genres(film_genres)
-    ratings = film_ratings.select(F.col("movie_id").alias("f"), F.col("avg_rating").alias("rating")).distinct()
-    movies = films.select(
+    # each side is hash-partitioned on the film id once; its distinct and the
+    # film-id joins then reuse that partitioning instead of shuffling twice
+    ratings = _by_film(film_ratings.select(F.col("movie_id").alias("f"), F.col("avg_rating").alias("rating"))).distinct()
+    movies = _by_film(films.select(
         F.col("id").alias("f"),
         F.col("id").alias("dim_movies_movie_id"),
         F.col("date_published").alias("dim_date_date_id"),
-    ).distinct()
+    )).distinct()
     film_genre_ids = (
-        film_genres.select(F.col("movie_id").alias("f"), "genre").distinct()
+        _by_film(film_genres.select(F.col("movie_id").alias("f"), "genre")).distinct()
         .join(genres, "genre", "inner")
         .select("f", F.col("genre_id").alias("dim_genres_genre_id"))
     )
