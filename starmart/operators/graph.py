@@ -15,6 +15,8 @@ earlier iterations.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,25 +85,25 @@ def bfs_levels(links: DataFrame, source: DataFrame, max_levels: int = 10_000) ->
     ``source`` holds the starting left node(s) in column ``left``.  Two left
     nodes are adjacent when they share a right node.  Returns (left,
     distance) for every reachable left node.
+
+    Each level is one plan (frontier -> right nodes -> left nodes, minus
+    every left node already reached) materialised by one checkpoint; the
+    reached set is the union of the per-level checkpoints, so nothing
+    already reached is rewritten.
     """
-    links = links.select("left", "right").distinct()
-    spark = links.sparkSession
-    visited = checkpointed(source.select("left").distinct().withColumn("distance", F.lit(0).cast("long")))
-    frontier = visited.select("left")
-    seen_right = spark.createDataFrame([], "right string")
+    links = checkpointed(links.select("left", "right").distinct())
+    levels = [checkpointed(source.select("left").distinct().withColumn("distance", F.lit(0).cast("long")))]
+    frontier = levels[0]
     for level in range(1, max_levels + 1):
-        rights = frontier.join(links, "left").select("right").distinct().join(seen_right, "right", "left_anti")
-        rights = checkpointed(rights)
-        if rights.isEmpty():
-            break
-        seen_right = checkpointed(seen_right.unionByName(rights))
-        lefts = rights.join(links, "right").select("left").distinct().join(visited.select("left"), "left", "left_anti")
-        lefts = checkpointed(lefts)
-        if lefts.isEmpty():
+        reached = reduce(lambda a, b: a.unionByName(b), [lv.select("left") for lv in levels])
+        rights = frontier.select("left").join(links, "left").select("right").distinct()
+        lefts = rights.join(links, "right").select("left").distinct().join(reached, "left", "left_anti")
+        new = checkpointed(lefts.withColumn("distance", F.lit(level).cast("long")))
+        if new.isEmpty():
             break
-        visited = checkpointed(visited.unionByName(lefts.withColumn("distance", F.lit(level).cast("long"))))
-        frontier = lefts
-    return visited
+        levels.append(new)
+        frontier = new
+    return reduce(lambda a, b: a.unionByName(b), levels)
 
 
 def pagerank(
