@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..runtime import checkpointed
+
 
 def approx_distinct(col: str, lg_k: int = 12) -> Column:
     """Estimated distinct count of ``col`` as a long (relative standard
@@ -42,20 +44,29 @@ _HH_SCHEMA = T.StructType([
 
 
 def _local_frequent(key: str, ident: str, eps: float):
+    """Per partition (sorted on ``ident``): count distinct identifiers per
+    key batch by batch, keeping only one counter per key and the last
+    identifier seen, then report keys holding at least ``eps`` of the
+    partition's distinct identifiers, plus the partition total."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: list[np.ndarray] = []
-        keys: list[pd.Series] = []
+        counts = pd.Series(dtype="int64")
+        last = None
+        total = 0
         for pdf in batches:
-            seen.append(pdf[ident].to_numpy())
-            keys.append(pdf[key])
-        if not seen:
+            ids = pdf[ident].to_numpy()
+            if len(ids) == 0:
+                continue
+            fresh = np.ones(len(ids), dtype=bool)
+            fresh[1:] = ids[1:] != ids[:-1]
+            if last is not None:
+                fresh[0] = ids[0] != last
+            last = ids[-1]
+            kept = pdf[key][fresh]
+            total += int(fresh.sum())
+            counts = counts.add(kept.value_counts(), fill_value=0)
+        if total == 0:
             return
-        ids = np.concatenate(seen)
-        names = pd.concat(keys, ignore_index=True)
-        _, first = np.unique(ids, return_index=True)
-        unique_keys = names.iloc[first]
-        total = int(len(first))
-        counts = unique_keys.value_counts()
         frequent = counts[counts >= eps * total]
         out = pd.DataFrame({"key": frequent.index.astype(object), "n": frequent.to_numpy(dtype="int64"), "total": 0})
         yield pd.concat([out, pd.DataFrame({"key": [None], "n": [0], "total": [total]})], ignore_index=True)
@@ -73,8 +84,9 @@ def heavy_hitters(
 ) -> DataFrame:
     """Keys holding at least ``support`` of all distinct ``ident`` values.
 
-    Rows are hash-partitioned on ``ident`` so that copies of one identifier
-    meet in one partition and count once.  Every partition reports the keys
+    Rows are hash-partitioned on ``ident`` and sorted inside each partition,
+    so copies of one identifier are adjacent and count once while a task
+    keeps only one counter per key in memory.  Every partition reports the keys
     holding at least ``eps`` of its distinct identifiers.  The summed report
     ``estimate`` lies in [true - eps*N, true], so returning keys with
     ``estimate >= (support - eps) * N`` includes every key at ``support``
@@ -84,8 +96,11 @@ def heavy_hitters(
     local = (
         df.select(F.col(key).cast("string").alias(key), F.col(ident))
         .repartition(partitions, ident)
+        .sortWithinPartitions(ident)
         .mapInPandas(_local_frequent(key, ident, eps), _HH_SCHEMA)
     )
+    # at most 1/eps + 1 rows per partition: materialise once, read twice
+    local = checkpointed(local)
     totals = local.agg(F.sum("total").alias("_N")).withColumn("_one", F.lit(1))
     estimates = (
         local.where(F.col("key").isNotNull())
