@@ -17,7 +17,7 @@ Packages:
                    top-k, latest-per-key, SCD refreshes, audits, sketches and
                    graph iterations.
 * ``plans``     -- the film mart itself: dimensions, fact, dashboards,
-                   analytics, audits, feed jobs and the batch pipeline.
+                   analytics, audits, feed jobs and the batch mart build.
 * ``streaming`` -- Structured Streaming jobs over the rating snapshot feed.
 """
 

@@ -9,6 +9,8 @@ write under the session's shared folder and return what they read back.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,10 +88,11 @@ def write_mart(spark: SparkSession, store: TableStore, staging: dict[str, DataFr
     for name, df in staging.items():
         store.stage(name, df)
     staged = {name: spark.table(store.staging_view(name)) for name in staging}
-    written = {}
     dims = mart.build_dimensions(staged)
-    for name, df in dims.items():
-        written[name] = store.write(name, df)
+    # the five dimensions are independent: write them as concurrent jobs
+    with ThreadPoolExecutor(max_workers=len(dims)) as pool:
+        futures = {name: pool.submit(store.write, name, df) for name, df in dims.items()}
+        written = {name: f.result() for name, f in futures.items()}
     written["fact_ratings"] = store.write("fact_ratings", mart.build_fact(staged, written["dim_genres"]))
     store.drop_staging(list(staging))
     return _counts(spark, written)
@@ -582,6 +585,6 @@ def stream_hot_film_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def literal_fact_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row count of the fact table as the original script literally builds
-    it, computed from per-film factors instead of building it."""
+    """Row count of the fact table in the literal build of the model,
+    computed from per-film factors instead of building it."""
     return mart.literal_fact_size(Sources(spark, data_dir).staging())

@@ -1,7 +1,7 @@
 """The five dashboard charts and the published dashboard report.
 
 Every chart ends in ``orderBy(...).limit(k)``, planned as
-``TakeOrderedAndProject``.  The original charts have no tiebreak, so each
+``TakeOrderedAndProject``.  The charts define no tiebreak, so each
 chart sorts by a second column ascending (nulls last) to make its top-k
 deterministic.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import UNPARSABLE, parse_usd, usd_status
@@ -48,8 +48,8 @@ def top_grossing_usd(dim_movies: DataFrame, k: int = 10) -> DataFrame:
 
 
 def unparsable_usd_count(dim_movies: DataFrame) -> int:
-    """Number of dollar amounts that did not parse (the original script
-    would have failed on them).  Runs one aggregate job."""
+    """Number of dollar amounts that did not parse (a plain integer cast
+    would fail on them).  Runs one aggregate job."""
     return (
         dim_movies.where(usd_status("worldwide_gross_income") == UNPARSABLE)
         .agg(F.count(F.lit(1)).alias("n"))
@@ -129,8 +129,6 @@ def dashboard_rows(dim_movies: DataFrame, dim_directors: DataFrame, fact: DataFr
     ]
     parts = []
     for chart, df, label, value, (measure, tiebreak) in charts:
-        from pyspark.sql import Window
-
         w = Window.orderBy(F.col(measure).desc(), F.col(tiebreak).asc_nulls_last())
         parts.append(
             df.select(

@@ -4,7 +4,7 @@ Builders take staging DataFrames and return lazy DataFrames; nothing is
 collected.  The fact table is the conformed one: every rated film is
 expanded by its own genres, directors and cast members only, so its size
 grows linearly with the credits.  (Joining genres on the genre *name*, as a
-literal reading of the original script does, multiplies every film by all
+literal build of the model does, multiplies every film by all
 films of its genres and grows quadratically; that variant is not built.)
 
 All fact joins are on the film id, so Spark shuffles each side by film once
@@ -181,7 +181,7 @@ MART_TABLES = ("dim_movies", "dim_directors", "dim_genres", "dim_roles", "dim_da
 
 
 def literal_fact_size(staging: dict[str, DataFrame]) -> DataFrame:
-    """Rows of the rating fact as the original script literally builds it
+    """Rows of the rating fact in the literal build of the model
     (genres joined on the genre name, people on the person id alone,
     numbered before its ``DISTINCT``), computed without building it.
 

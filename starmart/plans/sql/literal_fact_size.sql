@@ -1,4 +1,4 @@
--- counts the literal left-join chain of the original fact build
+-- size of the literal fact build (genre-name join, person-id joins), from per-film factors
 WITH dg AS (SELECT genre FROM film_genres),
 dd AS (SELECT DISTINCT id AS director_id, name, date_of_birth, height FROM people WHERE id IN (SELECT name_id FROM director_credits)),
 dr AS (SELECT DISTINCT p.id AS role_id, c.category, p.name, p.date_of_birth, p.height FROM people p JOIN cast_credits c ON p.id = c.name_id),

@@ -163,19 +163,17 @@ BURST_OUTPUT = "movie_id string, burst_start timestamp, burst_end timestamp, sna
 
 
 def merge_bursts(starts: np.ndarray, ends: np.ndarray, counts: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Merge intervals (start, end, count) whose gap is at most ``gap``."""
+    """Merge intervals (start, end, count) whose gap to everything before
+    them is at most ``gap``; vectorised over the sorted intervals."""
+    if len(starts) == 0:
+        return starts, ends, counts
     order = np.argsort(starts, kind="stable")
     starts, ends, counts = starts[order], ends[order], counts[order]
-    out_s, out_e, out_c = [], [], []
-    for s, e, c in zip(starts.tolist(), ends.tolist(), counts.tolist()):
-        if out_s and s - out_e[-1] <= gap:
-            out_e[-1] = max(out_e[-1], e)
-            out_c[-1] += c
-        else:
-            out_s.append(s)
-            out_e.append(e)
-            out_c.append(c)
-    return np.array(out_s, dtype="int64"), np.array(out_e, dtype="int64"), np.array(out_c, dtype="int64")
+    reach = np.maximum.accumulate(ends)
+    opens = np.ones(len(starts), dtype=bool)
+    opens[1:] = starts[1:] - reach[:-1] > gap
+    idx = np.flatnonzero(opens)
+    return starts[idx], np.maximum.reduceat(ends, idx), np.add.reduceat(counts, idx)
 
 
 def _micros(ts: pd.Series) -> np.ndarray:
