@@ -123,7 +123,8 @@ def vote_weighted_rating_by_country(films: DataFrame, film_ratings: DataFrame) -
     return joined.groupBy("country").agg(
         F.count(F.lit(1)).alias("films"),
         F.sum("total_votes").alias("votes"),
-        (F.sum(F.col("avg_rating") * F.col("total_votes")).cast("double") / F.sum("total_votes")).alias("weighted_rating"),
+        # null when every weight of the country is zero
+        (F.sum(F.col("avg_rating") * F.col("total_votes")).cast("double") / F.nullif(F.sum("total_votes"), F.lit(0))).alias("weighted_rating"),
     )
 
 

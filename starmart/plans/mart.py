@@ -13,7 +13,7 @@ and chains the sort-merge joins without re-shuffling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import day_parts
@@ -191,7 +191,8 @@ def literal_fact_size(staging: dict[str, DataFrame]) -> DataFrame:
     director-dimension rows; the sum over f's cast rows of that person's
     role-dimension rows.  Every factor is an aggregate per film or per key,
     joined on the film id, so the count costs a few shuffles however large
-    the literal table would be.  Returns one row: (rating_rows, fact_rows).
+    the literal table would be.  Returns one row: (rating_rows, fact_rows),
+    the latter a 38-digit decimal.
     """
     films, genres = staging["films"], staging["film_genres"]
     one = F.lit(1).cast("long")
@@ -214,6 +215,14 @@ def literal_fact_size(staging: dict[str, DataFrame]) -> DataFrame:
         .join(f2, "movie_id", "left")
         .join(f3, "movie_id", "left")
         .join(f4, "movie_id", "left")
-        .select((F.coalesce("f1", one) * F.coalesce("f2", one) * F.coalesce("f3", one) * F.coalesce("f4", one)).cast("decimal(38,0)").alias("rows"))
+        .select(_product([F.coalesce(c, one) for c in ("f1", "f2", "f3", "f4")]).alias("rows"))
     )
-    return per_rating.agg(F.count(F.lit(1)).alias("rating_rows"), F.sum("rows").cast("long").alias("fact_rows"))
+    # the literal size grows quadratically: count in 38-digit decimals
+    return per_rating.agg(F.count(F.lit(1)).alias("rating_rows"), F.sum("rows").cast("decimal(38,0)").alias("fact_rows"))
+
+
+def _product(factors: list[Column]) -> Column:
+    out = factors[0].cast("decimal(38,0)")
+    for f in factors[1:]:
+        out = (out * f.cast("decimal(38,0)")).cast("decimal(38,0)")
+    return out

@@ -7,5 +7,5 @@ f2 AS (SELECT g.movie_id, SUM(n) AS f2 FROM film_genres g JOIN (SELECT genre, CO
 f3 AS (SELECT dm.movie_id, SUM(coalesce(c.n, 1)) AS f3 FROM director_credits dm LEFT JOIN (SELECT director_id, COUNT(*) AS n FROM dd GROUP BY director_id) c ON dm.name_id = c.director_id GROUP BY dm.movie_id),
 f4 AS (SELECT rm.movie_id, SUM(coalesce(c.n, 1)) AS f4 FROM cast_credits rm LEFT JOIN (SELECT role_id, COUNT(*) AS n FROM dr GROUP BY role_id) c ON rm.name_id = c.role_id GROUP BY rm.movie_id)
 SELECT COUNT(*) AS rating_rows,
-       CAST(SUM(CAST(coalesce(f1, 1) AS HUGEINT) * coalesce(f2, 1) * coalesce(f3, 1) * coalesce(f4, 1)) AS BIGINT) AS fact_rows
+       CAST(SUM(CAST(coalesce(f1, 1) AS HUGEINT) * coalesce(f2, 1) * coalesce(f3, 1) * coalesce(f4, 1)) AS DECIMAL(38,0)) AS fact_rows
 FROM film_ratings r LEFT JOIN f1 USING (movie_id) LEFT JOIN f2 USING (movie_id) LEFT JOIN f3 USING (movie_id) LEFT JOIN f4 USING (movie_id)
