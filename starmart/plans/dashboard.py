@@ -42,7 +42,10 @@ def with_usd_revenue(dim_movies: DataFrame) -> DataFrame:
 
 def top_grossing_usd(dim_movies: DataFrame, k: int = 10) -> DataFrame:
     """Films with the highest worldwide gross stated in US dollars."""
-    revenue = dim_movies.select("title", parse_usd("worldwide_gross_income").alias("revenue"))
+    gross = F.col("worldwide_gross_income")
+    # a plain predicate: it passes below the distinct into the Parquet scan
+    dollars = dim_movies.where(gross.startswith("$") & ~gross.contains("NULL"))
+    revenue = dollars.select("title", parse_usd(gross).alias("revenue"))
     known = revenue.where(F.col("revenue").isNotNull())
     return top_k(known, k, [F.col("revenue").desc(), F.col("title").asc_nulls_last()])
 
