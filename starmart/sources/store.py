@@ -46,6 +46,10 @@ class TableStore:
         else:
             self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{location}'")
 
+    def create_empty(self, name: str, schema) -> DataFrame:
+        """Create (or reset) ``name`` as an empty table with ``schema``."""
+        return self.write(name, self.spark.createDataFrame([], schema))
+
     # -- writes ------------------------------------------------------------
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as table ``name``, replacing an earlier version, and
