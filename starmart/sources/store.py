@@ -62,6 +62,21 @@ class TableStore:
         self._register(name, location)
         return self.read(name, location)
 
+    def create_table_as(self, name: str, df: DataFrame) -> DataFrame:
+        """Materialise ``df`` as a new table ``name``; an existing table or
+        folder of that name is an error (reruns use :meth:`write`)."""
+        if self.spark.catalog.tableExists(f"{self.database}.{name}"):
+            raise ValueError(f"table {self.database}.{name} already exists")
+        location = self.path(name)
+        df.write.mode("errorifexists").format("parquet").save(location)
+        self._register(name, location)
+        return self.read(name, location)
+
+    def drop(self, names: list[str]) -> None:
+        """Remove tables from the catalog; their files stay where they are."""
+        for name in names:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+
     def read(self, name: str, location: str | None = None) -> DataFrame:
         return self.spark.read.parquet(location or self.location(name))
 

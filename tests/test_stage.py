@@ -37,3 +37,15 @@ def test_create_empty_table(spark, scratch_dir):
     store = TableStore(spark, os.path.join(scratch_dir, "mart"), "empty_mart_test")
     df = store.create_empty("films", SCHEMAS["films"])
     assert df.count() == 0 and df.schema == SCHEMAS["films"]
+
+
+def test_create_table_as_refuses_existing(spark, scratch_dir):
+    import pytest
+
+    store = TableStore(spark, os.path.join(scratch_dir, "cta"), "cta_mart_test")
+    df = spark.createDataFrame([(1,)], "x long")
+    assert store.create_table_as("t", df).count() == 1
+    with pytest.raises(Exception):
+        store.create_table_as("t", df)
+    store.drop(["t"])
+    assert not spark.catalog.tableExists("cta_mart_test.t")
