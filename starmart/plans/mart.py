@@ -88,10 +88,13 @@ def _known_keys(links: DataFrame, people: DataFrame) -> DataFrame:
     """(film, person key) pairs: the credited person id when that person
     exists, else null; distinct after the mapping."""
     known = people.select(F.col("id").alias("name_id")).distinct().withColumn("_known", F.lit(True))
+    # partition on the next join key before each distinct, so the distinct
+    # and the join share one shuffle: by person for the lookup, then by film
     return (
-        links.select("movie_id", "name_id").distinct()
+        links.select("movie_id", "name_id").repartition(F.col("name_id")).distinct()
         .join(known, "name_id", "left")
         .select("movie_id", F.when(F.col("_known"), F.col("name_id")).alias("person_key"))
+        .repartition(F.col("movie_id"))
         .distinct()
     )
 
