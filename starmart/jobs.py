@@ -541,6 +541,20 @@ def scd0_date_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return rf.refresh_dates(mart.dim_date(src.films), delivered["films"])
 
 
+def refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What applying the delivery changes in the mart: per table, rows
+    before and after, rows added and removed."""
+    src = Sources(spark, data_dir)
+    staging = src.staging()
+    store = mart_store(spark, data_dir, "film_mart_changes")
+    write_mart(spark, store, staging)
+    built = {name: store.read(name) for name in mart.MART_TABLES}
+    delivered = delivered_tables(spark, data_dir, materialize=True)
+    after_store = mart_store(spark, data_dir, "film_mart_changes_after")
+    refreshed = rf.refreshed_mart(staging, built, delivered, after_store.write)
+    return rf.mart_changes(built, refreshed)
+
+
 def refresh_film_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the mart, apply the delivery, publish the refreshed tables and
     report their row counts."""

@@ -81,3 +81,38 @@ def refreshed_mart(
         "dim_date": dates,
         "fact_ratings": publish("fact_ratings", mart.build_fact(inputs, genres)),
     }
+
+
+def table_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """(rows_before, rows_after, added, removed) between two versions of a
+    table, as multiset differences.  Both versions are tagged, unioned and
+    grouped by every column (nulls group together), so no join is needed."""
+    cols = before.columns
+    tagged = before.withColumn("_after", F.lit(0)).unionByName(after.select(*cols).withColumn("_after", F.lit(1)))
+    per_row = tagged.groupBy(*cols).agg(
+        F.count(F.when(F.col("_after") == 0, F.lit(1))).alias("_b"),
+        F.count(F.when(F.col("_after") == 1, F.lit(1))).alias("_a"),
+    )
+    zero = F.lit(0).cast("long")
+    return per_row.agg(
+        F.coalesce(F.sum("_b"), zero).alias("rows_before"),
+        F.coalesce(F.sum("_a"), zero).alias("rows_after"),
+        F.coalesce(F.sum(F.greatest(F.col("_a") - F.col("_b"), zero)), zero).alias("added"),
+        F.coalesce(F.sum(F.greatest(F.col("_b") - F.col("_a"), zero)), zero).alias("removed"),
+    )
+
+
+def mart_changes(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """Per mart table: rows before and after a refresh, rows added and rows
+    removed.  The fact is compared without its ``rating_id``, which every
+    rebuild renumbers."""
+    parts = []
+    for name in mart.MART_TABLES:
+        b, a = before[name], after[name]
+        if name == "fact_ratings":
+            b, a = b.drop("rating_id"), a.drop("rating_id")
+        parts.append(table_changes(b, a).select(F.lit(name).alias("table_name"), "*"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -58,3 +58,22 @@ def test_scd0_genres_continue_ids(spark, sf_mid):
     want.update({g: len(current) + i + 1 for i, g in enumerate(new)})
     got = {r["genre"]: r["genre_id"] for r in jobs.scd0_genre_refresh(spark, sf_mid).collect()}
     assert got == want
+
+
+def test_table_changes_counts_multisets(spark):
+    from starmart.plans.refresh import table_changes
+
+    before = spark.createDataFrame([("a", 1), ("a", 1), ("b", None), ("c", 3)], "k string, v long")
+    after = spark.createDataFrame([("a", 1), ("b", None), ("d", 4), ("d", 4)], "k string, v long")
+    row = table_changes(before, after).first()
+    assert (row["rows_before"], row["rows_after"], row["added"], row["removed"]) == (4, 4, 2, 2)
+
+
+def test_refresh_changes_agree_with_refresh(spark, sf_mid):
+    changes = {r["table_name"]: r for r in jobs.refresh_changes(spark, sf_mid).collect()}
+    counts = {r["table_name"]: r["row_count"] for r in jobs.refresh_film_mart(spark, sf_mid).collect()}
+    for name, row in changes.items():
+        assert row["rows_after"] == counts[name]
+        assert row["rows_after"] - row["rows_before"] == row["added"] - row["removed"]
+    # films and dates are only ever added
+    assert changes["dim_movies"]["removed"] == 0 and changes["dim_date"]["removed"] == 0
