@@ -28,7 +28,6 @@ from ..runtime import checkpointed
 
 _SLICE = "_sm_slice"
 _MONO = "_sm_mono"
-_POS = "_sm_pos"
 _OFFSET = "_sm_offset"
 
 
@@ -135,19 +134,3 @@ def running_max(
         .withColumn(name, F.greatest(F.col("_carry"), F.col("_within")))
         .drop(blk, "_carry", "_within")
     )
-
-
-def ranges_by_count(
-    counts: DataFrame,
-    order: Sequence[Column | str],
-    count_col: str,
-    start_name: str,
-) -> DataFrame:
-    """Given one row per group with a row count, add the first number of the
-    group's range (1-based) when all groups are numbered consecutively in
-    ``order``.  The group table is numbered with :func:`gap_free_key`, so
-    the number of groups may itself be large."""
-    keyed = gap_free_key(counts, order, "_sm_grp")
-    # exclusive prefix sum of counts in group order, computed block-wise
-    summed = prefix_sum(keyed, [], "_sm_grp", count_col, "_sm_incl")
-    return summed.withColumn(start_name, F.col("_sm_incl") - F.col(count_col) + F.lit(1)).drop("_sm_grp", "_sm_incl")

@@ -18,9 +18,6 @@ from ..operators.ranking import top_k
 
 log = logging.getLogger(__name__)
 
-CHARTS = ("top_countries", "longest_movies", "top_grossing_usd", "tallest_directors", "most_prolific_directors")
-
-
 def top_countries(dim_movies: DataFrame, k: int = 5) -> DataFrame:
     """Country values with the most film rows; lists are not split and null
     is a group of its own."""
@@ -34,12 +31,6 @@ def longest_movies(dim_movies: DataFrame, k: int = 5) -> DataFrame:
     return top_k(known, k, [F.col("duration").desc(), F.col("title").asc_nulls_last()])
 
 
-def with_usd_revenue(dim_movies: DataFrame) -> DataFrame:
-    """Film rows with their dollar revenue (or null) and its status."""
-    gross = F.col("worldwide_gross_income")
-    return dim_movies.withColumn("revenue", parse_usd(gross)).withColumn("status", usd_status(gross))
-
-
 def top_grossing_usd(dim_movies: DataFrame, k: int = 10) -> DataFrame:
     """Films with the highest worldwide gross stated in US dollars."""
     gross = F.col("worldwide_gross_income")

@@ -68,9 +68,6 @@ FILES = {
     ]),
 }
 
-TABLE_FILES = {spec.table: name for name, spec in FILES.items()}
-
-
 class RejectedRecords(Exception):
     """Raised by a strict load when any record is rejected."""
 

@@ -8,7 +8,6 @@ a folder under the warehouse directory used instead.
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -39,16 +38,6 @@ def input_tag(path: str) -> str:
     return f"{safe}_{digest}"
 
 
-def work_dir(spark: SparkSession, purpose: str, data_dir: str) -> str:
-    """Stable folder under the shared root for one job over one input."""
-    return f"{shared_root(spark)}/{purpose}/{input_tag(data_dir)}"
-
-
-def fresh_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the shared root (never reused)."""
-    return f"{shared_root(spark)}/{purpose}/run_{uuid.uuid4().hex[:12]}"
-
-
 def checkpointed(df, eager: bool = True):
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
