@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import day_parts
 from ..operators.keys import gap_free_key
+from ..operators.skew import salted_join
 
 FILM_COLUMNS = [
     "title", "year", "date_published", "duration", "country",
@@ -86,21 +87,27 @@ def dim_date(films: DataFrame) -> DataFrame:
 
 def _known_keys(links: DataFrame, people: DataFrame) -> DataFrame:
     """(film, person key) pairs: the credited person id when that person
-    exists, else null; distinct after the mapping."""
+    exists, else null; distinct after the mapping.  The credit side is the
+    left side of the lookup join, so adaptive execution can split a person
+    with very many credits."""
     known = people.select(F.col("id").alias("name_id")).distinct().withColumn("_known", F.lit(True))
-    # partition on the next join key before each distinct, so the distinct
-    # and the join share one shuffle: by person for the lookup, then by film
     return (
-        links.select("movie_id", "name_id").repartition(F.col("name_id")).distinct()
+        links.select("movie_id", "name_id").distinct()
         .join(known, "name_id", "left")
         .select("movie_id", F.when(F.col("_known"), F.col("name_id")).alias("person_key"))
-        .repartition(F.col("movie_id"))
         .distinct()
     )
 
 
-def _by_film(df: DataFrame) -> DataFrame:
-    return df.repartition(F.col("f"))
+def _padded(side: DataFrame, films: DataFrame) -> DataFrame:
+    """``side`` (f, values...) plus one all-null row for every film in
+    ``films`` that has no row in ``side``.  Joining padded sides with inner
+    joins gives the same rows as left joins, and inner joins let adaptive
+    execution split a film with a very large side on either side of the
+    join."""
+    missing = films.join(side.select("f").distinct(), "f", "left_anti")
+    nulls = [F.lit(None).cast(side.schema[c].dataType).alias(c) for c in side.columns if c != "f"]
+    return side.unionByName(missing.select("f", *nulls))
 
 
 def fact_ratings(
@@ -111,6 +118,7 @@ def fact_ratings(
     director_credits: DataFrame,
     cast_credits: DataFrame,
     genres: DataFrame | None = None,
+    rows_per_task: int = 1_000_000,
 ) -> DataFrame:
     """Conformed rating fact.
 
@@ -119,18 +127,24 @@ def fact_ratings(
     (one null for a missing side; unknown people give a null key).  One row
     per distinct combination, numbered 1..N by film, genre id, director key,
     role key, date and rating, ascending with nulls last.
+
+    Every side is reduced to distinct (film, value) pairs first and padded
+    with a null row for rated films it lacks, then all sides are joined on
+    the film id with inner joins.  A film holding a large share of genre or
+    credit rows produces a large share of the fact, so each join is salted:
+    a film with more than ``rows_per_task`` rows on a side has that side
+    spread over several tasks (see :mod:`starmart.operators.skew`).
     """
     genres = genres if genres is not None else dim_genres(film_genres)
-    # each side is hash-partitioned on the film id once; its distinct and the
-    # film-id joins then reuse that partitioning instead of shuffling twice
-    ratings = _by_film(film_ratings.select(F.col("movie_id").alias("f"), F.col("avg_rating").alias("rating"))).distinct()
-    movies = _by_film(films.select(
+    ratings = film_ratings.select(F.col("movie_id").alias("f"), F.col("avg_rating").alias("rating")).distinct()
+    rated = ratings.select("f").distinct()
+    movies = films.select(
         F.col("id").alias("f"),
         F.col("id").alias("dim_movies_movie_id"),
         F.col("date_published").alias("dim_date_date_id"),
-    )).distinct()
+    ).distinct()
     film_genre_ids = (
-        _by_film(film_genres.select(F.col("movie_id").alias("f"), "genre")).distinct()
+        film_genres.select(F.col("movie_id").alias("f"), "genre").distinct()
         .join(genres, "genre", "inner")
         .select("f", F.col("genre_id").alias("dim_genres_genre_id"))
     )
@@ -140,12 +154,9 @@ def fact_ratings(
     cast = _known_keys(cast_credits, people).select(
         F.col("movie_id").alias("f"), F.col("person_key").alias("dim_roles_role_id")
     )
-    expanded = (
-        ratings.join(movies, "f", "left")
-        .join(film_genre_ids, "f", "left")
-        .join(directors, "f", "left")
-        .join(cast, "f", "left")
-    )
+    expanded = ratings
+    for side in (movies, film_genre_ids, directors, cast):
+        expanded = salted_join(expanded, _padded(side, rated), "f", rows_per_task)
     numbered = gap_free_key(
         expanded,
         ["f", "dim_genres_genre_id", "dim_directors_director_id", "dim_roles_role_id", "dim_date_date_id", "rating"],
@@ -173,10 +184,10 @@ def build_dimensions(staging: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def build_fact(staging: dict[str, DataFrame], genres: DataFrame | None = None) -> DataFrame:
+def build_fact(staging: dict[str, DataFrame], genres: DataFrame | None = None, rows_per_task: int = 1_000_000) -> DataFrame:
     return fact_ratings(
         staging["films"], staging["people"], staging["film_genres"], staging["film_ratings"],
-        staging["director_credits"], staging["cast_credits"], genres,
+        staging["director_credits"], staging["cast_credits"], genres, rows_per_task,
     )
 
 
