@@ -17,10 +17,12 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..runtime import checkpointed
+from .skew import SALT, hot_keys, salt_big_side, salt_small_side
 
 
 def _fingerprint(edges: DataFrame) -> tuple[int, int]:
@@ -112,6 +114,7 @@ def pagerank(
     tol: float = 1e-5,
     round_steps: int = 10,
     max_rounds: int = 100,
+    rows_per_task: int = 1_000_000,
 ) -> DataFrame:
     """PageRank of an undirected graph given as distinct (a, b) edges.
 
@@ -128,16 +131,31 @@ def pagerank(
     """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     degree = both.groupBy("a").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = checkpointed(both.join(degree, "a").select(F.col("a").alias("src"), F.col("b").alias("dst"), (F.lit(1.0) / F.col("deg")).alias("w")))
     stats = degree.agg(F.count(F.lit(1)).alias("n"), F.sum("deg").alias("m")).first()
     n, two_m = int(stats["n"]), float(stats["m"])
     teleport = (1.0 - damping) / n
+    # a node with very many edges is spread over several salts once, here;
+    # every step then repeats only that node's rank row per salt
+    hot = checkpointed(hot_keys(both.withColumnRenamed("a", "src"), "src", rows_per_task))
+    weighted = both.join(degree, "a").select(F.col("a").alias("src"), F.col("b").alias("dst"), (F.lit(1.0) / F.col("deg")).alias("w"))
+    if hot.isEmpty():
+        edges_by_src = checkpointed(weighted)
+        salted = None
+
+        def step(ranks: DataFrame) -> DataFrame:
+            contrib = edges_by_src.join(ranks.withColumnRenamed("node", "src"), "src")
+            return _rank_update(contrib, teleport, damping)
+    else:
+        # kept partitioned on (src, salt) across steps, so that each step
+        # shuffles only the rank side; a cached relation keeps its
+        # partitioning (a checkpoint does not) and its short lineage is cheap
+        # to recompute after a lost executor
+        salted = salt_big_side(weighted, "src", hot).repartition(F.col("src"), F.col(SALT)).persist(StorageLevel.MEMORY_AND_DISK)
+        salted.count()
 
-    def step(ranks: DataFrame) -> DataFrame:
-        contrib = weighted.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.sum(F.col("rank") * F.col("w")).alias("s")
-        )
-        return contrib.select("node", (F.lit(teleport) + F.lit(damping) * F.col("s")).alias("rank"))
+        def step(ranks: DataFrame) -> DataFrame:
+            spread = salt_small_side(ranks.withColumnRenamed("node", "src"), "src", hot)
+            return _rank_update(salted.join(spread, ["src", SALT]), teleport, damping)
 
     ranks = checkpointed(degree.select(F.col("a").alias("node"), (F.col("deg") / F.lit(two_m)).alias("rank")))
     d2 = damping * damping
@@ -150,5 +168,12 @@ def pagerank(
         change = paired.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("c")).first()["c"]
         ranks = checkpointed(paired.select("node", ((F.col("rank") - F.lit(d2) * F.col("old")) / F.lit(1.0 - d2)).alias("rank")))
         if change is not None and change < tol:
+            if salted is not None:
+                salted.unpersist()
             return ranks
     raise RuntimeError("pagerank did not converge")
+
+
+def _rank_update(contrib: DataFrame, teleport: float, damping: float) -> DataFrame:
+    summed = contrib.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("w")).alias("s"))
+    return summed.select("node", (F.lit(teleport) + F.lit(damping) * F.col("s")).alias("rank"))

@@ -37,16 +37,30 @@ def hot_keys(df: DataFrame, key: str, rows_per_task: int) -> DataFrame:
     )
 
 
-def salted_join(small: DataFrame, big: DataFrame, key: str, rows_per_task: int = 1_000_000) -> DataFrame:
-    """Inner join of ``small`` and ``big`` on ``key`` that splits keys with
-    more than ``rows_per_task`` rows in ``big`` over several tasks."""
-    hot = F.broadcast(hot_keys(big, key, rows_per_task))
+def salt_big_side(big: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """``big`` with a salt column: rows of a hot key get a salt in
+    [0, salts) derived from their values, all other rows salt 0."""
     value_cols = [c for c in big.columns if c != key]
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in value_cols]) if value_cols else F.monotonically_increasing_id(), F.col(_SALTS))
-    big_salted = big.join(hot, key, "left").withColumn(
+    return big.join(F.broadcast(hot), key, "left").withColumn(
         _SALT, F.when(F.col(_SALTS).isNotNull(), spread).otherwise(F.lit(0)).cast("int")
     ).drop(_SALTS)
-    small_salted = small.join(hot, key, "left").withColumn(
+
+
+def salt_small_side(small: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """``small`` with a salt column: rows of a hot key repeated once per
+    salt, all other rows once with salt 0."""
+    return small.join(F.broadcast(hot), key, "left").withColumn(
         _SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_SALTS), F.lit(1)) - 1))
     ).drop(_SALTS)
-    return small_salted.join(big_salted, [key, _SALT], "inner").drop(_SALT)
+
+
+def salted_join(small: DataFrame, big: DataFrame, key: str, rows_per_task: int = 1_000_000) -> DataFrame:
+    """Inner join of ``small`` and ``big`` on ``key`` that splits keys with
+    more than ``rows_per_task`` rows in ``big`` over several tasks."""
+    hot = hot_keys(big, key, rows_per_task)
+    joined = salt_small_side(small, key, hot).join(salt_big_side(big, key, hot), [key, _SALT], "inner")
+    return joined.drop(_SALT)
+
+
+SALT = _SALT

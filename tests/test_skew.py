@@ -24,3 +24,15 @@ def test_fact_is_the_same_with_tiny_tasks(spark):
     plain = sorted(map(tuple, mart.build_fact(s).collect()))
     salted = sorted(map(tuple, mart.build_fact(s, rows_per_task=1).collect()))
     assert plain == salted
+
+
+def test_pagerank_same_with_salted_hub(spark):
+    from starmart.operators.graph import pagerank
+
+    # made-up graph: one hub linked to most nodes, plus a small chain
+    edges = [("h", f"n{i}") for i in range(40)] + [("n1", "x"), ("x", "y"), ("y", "z")]
+    df = spark.createDataFrame(edges, "a string, b string")
+    plain = {r["node"]: r["rank"] for r in pagerank(df).collect()}
+    salted = {r["node"]: r["rank"] for r in pagerank(df, rows_per_task=4).collect()}
+    assert plain.keys() == salted.keys()
+    assert all(abs(plain[k] - salted[k]) <= 1e-9 * plain[k] for k in plain)
