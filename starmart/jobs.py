@@ -40,37 +40,44 @@ def mart_store(spark: SparkSession, data_dir: str, purpose: str = "film_mart") -
 
 
 def dim_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct film rows over all nine columns; ``id`` becomes ``movie_id``."""
     src = Sources(spark, data_dir)
     return mart_store(spark, data_dir).write("dim_movies", mart.dim_movies(src.films))
 
 
 def dim_directors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct person rows of people with at least one directing credit."""
     src = Sources(spark, data_dir)
     return mart_store(spark, data_dir).write("dim_directors", mart.dim_directors(src.people, src.director_credits))
 
 
 def dim_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One numbered row per distinct genre text (exact), ids 1..N in code-point order of the genre."""
     src = Sources(spark, data_dir)
     return mart_store(spark, data_dir).write("dim_genres", mart.dim_genres(src.film_genres))
 
 
 def dim_genres_literal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every film-genre row numbered 1..N in genre order, repeats included."""
     src = Sources(spark, data_dir)
     store = mart_store(spark, data_dir, "film_mart_literal")
     return store.write("dim_genres", mart.dim_genres_literal(src.film_genres))
 
 
 def dim_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (person, credit category) pairs with the person's attributes."""
     src = Sources(spark, data_dir)
     return mart_store(spark, data_dir).write("dim_roles", mart.dim_roles(src.people, src.cast_credits))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct non-null release dates with day, month and calendar year."""
     src = Sources(spark, data_dir)
     return mart_store(spark, data_dir).write("dim_date", mart.dim_date(src.films))
 
 
 def fact_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conformed rating fact with a gap-free ``rating_id``, written as a mart table."""
     src = Sources(spark, data_dir)
     return mart_store(spark, data_dir).write("fact_ratings", mart.build_fact(src.staging()))
 
@@ -84,6 +91,8 @@ def build_film_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_mart(spark: SparkSession, store: TableStore, staging: dict[str, DataFrame]) -> DataFrame:
+    """Stage the inputs, write the five dimensions (as concurrent jobs) and then the fact, drop the
+    staging views and return row counts read back."""
     store.ensure_database()
     for name, df in staging.items():
         store.stage(name, df)
@@ -99,6 +108,7 @@ def write_mart(spark: SparkSession, store: TableStore, staging: dict[str, DataFr
 
 
 def _counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """One (table_name, row_count) row per table, counted from what was written."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count") for name, df in tables.items()]
     out = parts[0]
     for p in parts[1:]:
@@ -112,25 +122,32 @@ def _counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country values with the most film rows; lists are not split and null is a group of its own."""
     return dash.top_countries(mart.dim_movies(Sources(spark, data_dir).films))
 
 
 def longest_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest films with a known duration."""
     return dash.longest_movies(mart.dim_movies(Sources(spark, data_dir).films))
 
 
 def top_grossing_usd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films with the highest worldwide gross stated in US dollars; logs how many dollar amounts
+    did not parse."""
     movies = mart.dim_movies(Sources(spark, data_dir).films)
     dash.report_unparsable_usd(movies)
     return dash.top_grossing_usd(movies)
 
 
 def tallest_directors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tallest distinct (name, height) pairs among directors."""
     src = Sources(spark, data_dir)
     return dash.tallest_directors(mart.dim_directors(src.people, src.director_credits))
 
 
 def most_prolific_directors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Director names with the most distinct catalogued, rated films, computed without building the
+    fact."""
     src = Sources(spark, data_dir)
     return dash.most_prolific_directors_from_staging(src.films, src.people, src.film_ratings, src.director_credits)
 
@@ -152,110 +169,137 @@ def publish_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre: rated films, their mean rating and the best rating."""
     src = Sources(spark, data_dir)
     return an.genre_rating_summary(src.film_genres, src.film_ratings)
 
 
 def country_counts_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films per single country after splitting the country lists."""
     return an.country_counts_split(Sources(spark, data_dir).films)
 
 
 def language_counts_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films per language, and films where it is the first listed language."""
     return an.language_counts_split(Sources(spark, data_dir).films)
 
 
 def director_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per director id: films, rated films, mean rating and total votes."""
     src = Sources(spark, data_dir)
     return an.director_rating_summary(src.people, src.director_credits, src.film_ratings)
 
 
 def top_rated_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best-rated films among those with at least ``min_votes`` votes."""
     src = Sources(spark, data_dir)
     return an.top_rated_films(src.films, src.film_ratings)
 
 
 def top_films_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k highest-rated films of each genre."""
     src = Sources(spark, data_dir)
     return an.top_films_per_genre(src.film_genres, src.film_ratings)
 
 
 def director_cast_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Director and cast member pairs with the most shared films."""
     src = Sources(spark, data_dir)
     return an.director_cast_pairs(src.director_credits, src.cast_credits)
 
 
 def director_career_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last release year of each director and active years."""
     src = Sources(spark, data_dir)
     return an.director_career_span(src.director_credits, src.films)
 
 
 def cast_category_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of actress credits among actor and actress credits per year."""
     src = Sources(spark, data_dir)
     return an.cast_category_share_by_year(src.cast_credits, src.films)
 
 
 def usd_revenue_all_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct film row with its parsed dollar revenue and status."""
     return an.usd_revenue_all_films(Sources(spark, data_dir).films)
 
 
 def gross_currency_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Film rows per currency prefix of the gross text, with the number of rows that parse as
+    dollars."""
     return an.gross_currency_breakdown(Sources(spark, data_dir).films)
 
 
 def revenue_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total and mean dollar gross per film-row year (null year included)."""
     return an.revenue_by_release_year(Sources(spark, data_dir).films)
 
 
 def films_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct films per year, those with a release date, and the mean duration over distinct
+    (film, duration) pairs."""
     return an.films_per_year(Sources(spark, data_dir).films)
 
 
 def top_production_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production companies with the most distinct films."""
     return an.top_production_companies(Sources(spark, data_dir).films)
 
 
 def rating_rollup_genre_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated-film counts and mean rating by (genre, year), by genre and in total."""
     src = Sources(spark, data_dir)
     return an.rating_rollup_genre_year(src.films, src.film_genres, src.film_ratings)
 
 
 def genre_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films sharing each unordered pair of different genres."""
     return an.genre_cooccurrence(Sources(spark, data_dir).film_genres)
 
 
 def busiest_cast_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People credited in the cast of the most distinct films."""
     src = Sources(spark, data_dir)
     return an.busiest_cast_members(src.cast_credits, src.people)
 
 
 def director_age_at_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age of each director on the release date of each film they directed, where both dates are
+    known and unambiguous."""
     src = Sources(spark, data_dir)
     return an.director_age_at_release(src.people, src.films, src.director_credits)
 
 
 def duration_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact duration statistics per genre over distinct (film, duration) pairs."""
     src = Sources(spark, data_dir)
     return an.duration_by_genre(src.films, src.film_genres)
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct rating rows per whole-point band and median rating."""
     return an.rating_histogram(Sources(spark, data_dir).film_ratings)
 
 
 def vote_weighted_rating_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vote-weighted mean rating per single country."""
     src = Sources(spark, data_dir)
     return an.vote_weighted_rating_by_country(src.films, src.film_ratings)
 
 
 def title_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title keys carried by two or more distinct film ids."""
     return an.title_collisions(Sources(spark, data_dir).films)
 
 
 def film_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-free integer key per distinct film id, in id order."""
     return an.film_surrogate_keys(Sources(spark, data_dir).films)
 
 
 def denormalized_film_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wide row per film id: title, year, genres, director names, cast size and best rating."""
     src = Sources(spark, data_dir)
     profile = an.denormalized_film_profile(
         src.films, src.people, src.film_genres, src.film_ratings, src.director_credits, src.cast_credits
@@ -269,10 +313,12 @@ def denormalized_film_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def primary_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every declared key value occurring in more than one row, per table."""
     return qa.primary_key_audit(Sources(spark, data_dir).staging())
 
 
 def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Film and person references without a parent row, per reference column."""
     src = Sources(spark, data_dir)
     tables = src.staging()
     tables["rating_updates"] = src.rating_updates
@@ -280,18 +326,23 @@ def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of declared lengths and required columns, counted in one aggregate per table."""
     return qa.column_constraint_audit(Sources(spark, data_dir).staging())
 
 
 def rating_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct rating rows with values outside the documented scale."""
     return qa.rating_range_audit(Sources(spark, data_dir).film_ratings)
 
 
 def null_token_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per string column of films and people: nulls, empty texts, ``NULL`` stand-ins and values
+    padded with spaces."""
     return qa.null_token_audit(Sources(spark, data_dir).staging())
 
 
 def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table: rows, distinct rows, repeated rows and the most copies of one row."""
     src = Sources(spark, data_dir)
     tables = src.staging()
     tables["rating_updates"] = src.rating_updates
@@ -299,25 +350,30 @@ def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def namesake_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised names carried by two or more person ids."""
     return qa.namesake_report(Sources(spark, data_dir).people)
 
 
 def known_for_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's known-for items checked against the catalogue and the person's own credits."""
     src = Sources(spark, data_dir)
     return qa.known_for_check(src.people, src.films, src.director_credits, src.cast_credits)
 
 
 def rating_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Film ids without a rating and rating ids without a film."""
     src = Sources(spark, data_dir)
     return qa.rating_coverage(src.films, src.film_ratings)
 
 
 def text_variant_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre and category values that differ only by case or surrounding spaces."""
     src = Sources(spark, data_dir)
     return qa.text_variant_report(src.film_genres, src.cast_credits)
 
 
 def film_link_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Film ids lacking at least one of genre, director, cast or rating."""
     src = Sources(spark, data_dir)
     return qa.film_link_completeness(src.films, src.film_genres, src.director_credits, src.cast_credits, src.film_ratings)
 
@@ -350,6 +406,8 @@ def dedupe_rating_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each film's snapshot as known at ``as_of`` (UTC): the eligible row with the greatest
+    (updated_at, update_id), where eligible rows have both happened and arrived by then."""
     return fd.ratings_as_of(Sources(spark, data_dir).rating_updates)
 
 
@@ -367,6 +425,7 @@ def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vote_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Votes gained since each film's previous snapshot in event time."""
     return fd.vote_velocity(Sources(spark, data_dir).rating_updates)
 
 
@@ -376,19 +435,25 @@ def vote_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_films_per_director(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct films per director id (HLL sketch per id)."""
     return est.approx_films_per_director(Sources(spark, data_dir).director_credits)
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median and 90th percentile of duration per genre over the distinct (film, duration)
+    pairs of its films; exact film counts."""
     src = Sources(spark, data_dir)
     return est.approx_duration_quantiles(src.films, src.film_genres)
 
 
 def approx_daily_active_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC event day: estimated distinct films and exact distinct snapshots."""
     return est.approx_daily_active_films(Sources(spark, data_dir).rating_updates)
 
 
 def approx_busiest_feed_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films holding at least ``support`` of all distinct snapshots, with an estimate within ``eps``
+    of all snapshots of the true count."""
     return est.approx_busiest_feed_films(Sources(spark, data_dir).rating_updates)
 
 
@@ -398,16 +463,21 @@ def approx_busiest_feed_films(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per person id: the smallest person id of its connected component and the number of people in
+    it."""
     src = Sources(spark, data_dir)
     return net.collaboration_components(src.director_credits, src.cast_credits)
 
 
 def separation_from_top_director(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Degrees of separation of every reachable person from the most prolific director through
+    shared films."""
     src = Sources(spark, data_dir)
     return net.separation_from_top_director(src.director_credits, src.cast_credits)
 
 
 def collaboration_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of people and films over the credit graph."""
     src = Sources(spark, data_dir)
     return net.collaboration_rank(src.director_credits, src.cast_credits)
 
@@ -434,26 +504,32 @@ def load_delivery_file(spark: SparkSession, data_dir: str, kind: str, strict: bo
 
 
 def load_movie_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed film staging rows from every delivered ``movie.csv``; rejects are quarantined."""
     return load_delivery_file(spark, data_dir, "movie.csv")
 
 
 def load_names_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed person staging rows from every delivered ``names.csv`` (``NULL`` and empty read as null)."""
     return load_delivery_file(spark, data_dir, "names.csv")
 
 
 def load_ratings_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rating staging rows from every delivered ``ratings.csv``."""
     return load_delivery_file(spark, data_dir, "ratings.csv")
 
 
 def load_genre_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Film-genre staging rows from every delivered ``genre.csv``."""
     return load_delivery_file(spark, data_dir, "genre.csv")
 
 
 def load_director_mapping_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Film-director staging rows from every delivered ``director_mapping.csv``."""
     return load_delivery_file(spark, data_dir, "director_mapping.csv")
 
 
 def load_role_mapping_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Film-cast staging rows from every delivered ``role_mapping.csv``."""
     return load_delivery_file(spark, data_dir, "role_mapping.csv")
 
 
@@ -485,6 +561,7 @@ def load_delivery(spark: SparkSession, data_dir: str, strict: bool = False) -> t
 
 
 def delivery_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all six files of the delivery and report records, accepted and rejected per file."""
     _, summary = load_delivery(spark, data_dir)
     return summary
 
@@ -530,12 +607,14 @@ def scd1_people_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd0_genre_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre lookup extended by the delivery's new genres; ids continue after the current maximum."""
     src = Sources(spark, data_dir)
     delivered = delivered_tables(spark, data_dir, ["film_genres"])
     return rf.refresh_genres(mart.dim_genres(src.film_genres), delivered["film_genres"])
 
 
 def scd0_date_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date dimension extended by the release dates of delivered films."""
     src = Sources(spark, data_dir)
     delivered = delivered_tables(spark, data_dir, ["films"])
     return rf.refresh_dates(mart.dim_date(src.films), delivered["films"])
@@ -583,18 +662,22 @@ def _stream_job(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream: each film's current snapshot, upserted into a current-ratings table."""
     return _stream_job(spark, data_dir, "latest_ratings")
 
 
 def stream_daily_rating_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream: snapshots, most votes and rating range per film and UTC event day."""
     return _stream_job(spark, data_dir, "daily_activity")
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream: per UTC arrival day, snapshots arrived, those over a day late and the largest delay."""
     return _stream_job(spark, data_dir, "arrival_lateness")
 
 
 def stream_hot_film_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream: each film's activity bursts (gaps over six hours start a new burst)."""
     return _stream_job(spark, data_dir, "film_bursts")
 
 
