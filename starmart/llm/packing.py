@@ -133,26 +133,42 @@ class WordTokenizer:
     """Token ids of texts, remembering the ids of words seen before.
 
     For tokenizers that drop white space and never join what it separates:
-    the ids of a text are then those of its words, one after another.
+    the ids of a text are then those of its words, one after another.  Where
+    the tokenizer also ignores case and parts letters from a mark behind them,
+    ``The``, ``the`` and ``the,`` are tokenised once.
     """
 
-    def __init__(self, path: str, remembered: int = 400_000):
+    def __init__(self, path: str, remembered: int = 1_200_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.remembered = remembered
         self.ids: dict[str, bytes] = {}
+        whole, letters, mark = self._tokenise(["Word,", "word", ","])
+        self.parts_marks = whole == letters + mark
+
+    def _tokenise(self, words: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [np.array(one.ids, dtype="<u4").tobytes() for one in found]
+
+    def _parts(self, word: str) -> tuple[str, ...]:
+        letters, mark = (word[:-1], word[-1]) if word[-1:] in tuple(".,;:!?") else (word, "")
+        # a capital sigma has two small forms, of which tokenizers know one
+        if self.parts_marks and letters.isalpha() and "\u03a3" not in letters:
+            return (letters.lower(), mark) if mark else (letters.lower(),)
+        return (word,)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
+        if len(self.ids) > self.remembered:
+            self.ids.clear()
         words = text.replace("\n", " ").split(" ")
-        new = list(set(words).difference(self.ids))
+        new = {word: self._parts(word) for word in set(words).difference(self.ids)}
         if new:
-            if len(self.ids) > self.remembered:
-                self.ids.clear()
-                new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.ids[word] = np.array(found.ids, dtype="<u4").tobytes()
+            parts = list({part for found in new.values() for part in found}.difference(self.ids))
+            self.ids.update(zip(parts, self._tokenise(parts)))
+            for word, found in new.items():
+                self.ids[word] = b"".join([self.ids[part] for part in found])
         return b"".join(map(self.ids.__getitem__, words))
 
 
