@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
 
 USD = "usd"
 MISSING = "missing"
@@ -40,8 +40,9 @@ def parse_usd(gross) -> Column:
     """Whole-dollar revenue as a long, or null when the text is not a
     parseable dollar amount.  Never raises, also under ANSI mode."""
     digits = dollar_digits(gross)
-    number = F.when(digits.rlike(PLAIN_DECIMAL), digits)
-    rounded = F.round(number.try_cast("decimal(38,10)"), 0)
+    # only the first fraction digit decides how a number rounds
+    number = F.when(digits.rlike(PLAIN_DECIMAL), F.regexp_replace(digits, r"(\.[0-9])[0-9]+", "$1"))
+    rounded = F.round(number.try_cast("decimal(38,1)"), 0)
     return F.when(is_dollar_text(gross), rounded.try_cast("long"))
 
 

@@ -412,16 +412,12 @@ def ratings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the newest snapshot of each film into the ratings table.  The
-    table starts as the staging ratings; re-applying the feed is a no-op."""
+    """The staging ratings with the newest snapshot of each film merged in,
+    written as the ratings table.  A rerun gives the same table, or takes up
+    what has changed in its input."""
     src = Sources(spark, data_dir)
     store = mart_store(spark, data_dir, "ratings_table")
-    name = "film_ratings"
-    if spark.catalog.tableExists(f"{store.database}.{name}"):
-        current = store.read(name)
-    else:
-        current = src.film_ratings
-    return store.swap(name, fd.upsert_ratings(current, src.rating_updates))
+    return store.swap("film_ratings", fd.upsert_ratings(src.film_ratings, src.rating_updates))
 
 
 def vote_velocity(spark: SparkSession, data_dir: str) -> DataFrame:

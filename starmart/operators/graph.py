@@ -16,6 +16,7 @@ earlier iterations.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -58,7 +59,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _normalise(moved)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``edges`` has columns ``a`` and ``b`` (any comparable type).  Returns
@@ -66,22 +67,20 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """
     current = checkpointed(_normalise(edges))
     mark = _fingerprint(current)
-    for _ in range(max_rounds):
+    while True:
         nxt = checkpointed(_small_star(_large_star(current)))
         new_mark = _fingerprint(nxt)
         current = nxt
         if new_mark == mark:
             break
         mark = new_mark
-    else:
-        raise RuntimeError("connected components did not converge")
     # converged edges form stars: (member, root) with root < member
     members = current.select(F.col("a").alias("node"), F.col("b").alias("root"))
     roots = current.select(F.col("b").alias("node")).distinct().join(members.select("node"), "node", "left_anti")
     return members.unionByName(roots.select("node", F.col("node").alias("root")))
 
 
-def bfs_levels(links: DataFrame, source: DataFrame, max_levels: int = 10_000) -> DataFrame:
+def bfs_levels(links: DataFrame, source: DataFrame) -> DataFrame:
     """Breadth-first levels on a bipartite graph of (left, right) links.
 
     ``source`` holds the starting left node(s) in column ``left``.  Two left
@@ -96,7 +95,7 @@ def bfs_levels(links: DataFrame, source: DataFrame, max_levels: int = 10_000) ->
     links = checkpointed(links.select("left", "right").distinct())
     levels = [checkpointed(source.select("left").distinct().withColumn("distance", F.lit(0).cast("long")))]
     frontier = levels[0]
-    for level in range(1, max_levels + 1):
+    for level in count(1):
         reached = reduce(lambda a, b: a.unionByName(b), [lv.select("left") for lv in levels])
         rights = frontier.select("left").join(links, "left").select("right").distinct()
         lefts = rights.join(links, "right").select("left").distinct().join(reached, "left", "left_anti")

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from ..sources.delivery import field_values, is_well_formed, records, split_fields
 from ..sources.tables import SCHEMAS
 
-INTEGER = r"^[+-]?[0-9]+$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
+INTEGER = r"^[+-]?[0-9]+\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,9 @@ def _convert(col: Column_, v: Column) -> tuple[Column, Column]:
         value = F.when(v.rlike(ISO_DATE), F.try_to_date(v, "yyyy-MM-dd"))
         problem = F.when(v.isNotNull() & value.isNull(), F.lit("not_date"))
     elif col.kind == "rating":
-        rounded = F.round(F.when(v.rlike(PLAIN_DECIMAL), v.try_cast("decimal(38,20)")), 1)
+        # only the second fraction digit decides how a rating rounds
+        digits = F.when(v.rlike(PLAIN_DECIMAL), F.regexp_replace(v, r"(\.[0-9]{2})[0-9]+", "$1"))
+        rounded = F.round(digits.try_cast("decimal(38,2)"), 1)
         value = F.when(F.abs(rounded) <= F.lit(99.9), rounded.cast("decimal(3,1)"))
         problem = (
             F.when(v.isNotNull() & rounded.isNull(), F.lit("not_decimal"))
@@ -126,12 +128,11 @@ def parse_file_records(recs: DataFrame, spec: FileSpec) -> DataFrame:
 
 
 def delivery_records(source_lines: DataFrame) -> DataFrame:
-    """All records after each file's header line, with the file kind (the
-    file name after its last '/'; null for unknown kinds)."""
-    recs = records(source_lines).where(F.col("line_no") > 1)
-    base = F.substring_index(F.col("file_name"), "/", -1)
-    kind = F.when(base.isin(*FILES), base)
-    return recs.withColumn("kind", kind)
+    """All records after each file's header line, with the file kind: the
+    name after the last '/' of a path (null for unknown kinds)."""
+    recs = records(source_lines.where(F.col("line_no") > 1))
+    kinds = [F.when(F.col("file_name").endswith(f"/{name}"), name) for name in FILES]
+    return recs.withColumn("kind", F.coalesce(*kinds))
 
 
 def parse_kind(source_lines_or_records: DataFrame, kind: str, already_records: bool = False) -> DataFrame:

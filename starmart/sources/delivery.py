@@ -1,12 +1,14 @@
 """CSV records from a delivery stored as physical text lines.
 
 A delivered file arrives as rows (file_name, line_no, line).  A CSV record
-may span lines when a quoted field holds a line break, so a line starts a
-new record exactly when the number of double quotes on all earlier lines of
-its file is even (an escaped quote ``""`` counts twice and keeps the
-parity).  That parity is a running sum per file, computed block-wise
-(:func:`starmart.operators.keys.prefix_sum`) so that one large file is not
-read by one task.  Lines are grouped into records only when a record spans
+may span lines when a quoted field holds a line break.  A quote opens a field
+only at the field's start; a stray one elsewhere spoils its own record alone.
+Each line therefore tells whether it ends inside a quoted field, once for
+starting outside and once for starting inside of one.  It either fixes that
+state, keeps it or flips it.  The state after a line follows from the last
+line that fixed it and the flips since, both found block-wise
+(:mod:`starmart.operators.keys`), so that one large file is not read by one
+task.  Lines are grouped into records only when a record spans
 several lines; single-line records pass through without a shuffle.
 
 Fields are split JVM-side with a regular expression: a field is either a
@@ -22,16 +24,37 @@ from pyspark.sql import functions as F
 
 from ..operators.keys import prefix_sum, running_max
 
-QUOTED = r'"(?:[^"]|"")*+"'
+QUOTED = r'"(?:[^"]++|"")*+"'
 BARE = r'[^",]*+'
 FIELD = f"(?:{QUOTED}|{BARE})"
-RECORD = f"^{FIELD}(?:,{FIELD})*$"
+RECORD = rf"^{FIELD}(?:,{FIELD})*+\z"
+# any closed field, well formed or not, and the start of one that stays open
+CLOSED = rf'(?:{QUOTED}[^,]*+|(?!")[^,]*+)'
+OPEN = r'"(?:[^"]++|"")*+\z'
+OPEN_FROM_OUTSIDE = rf"^(?:{CLOSED},)*+{OPEN}"
+OPEN_FROM_INSIDE = rf'^(?:[^"]++|"")*+(?:\z|"[^,]*+,(?:{CLOSED},)*+{OPEN})'
 # every field preceded by a comma, so that each field is a non-empty match
 TOKEN = f",({QUOTED}|{BARE})"
 
 
-def quote_count(line: Column) -> Column:
-    return (F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))).cast("long")
+def open_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``_starts``, whether a record starts there, and
+    ``_open_after``, whether the line ends inside a quoted field."""
+    outside, inside = F.col("line").rlike(OPEN_FROM_OUTSIDE), F.col("line").rlike(OPEN_FROM_INSIDE)
+    ends = lines.select("file_name", "line_no", "line", outside.alias("_outside"), inside.alias("_inside"))
+    flips = (F.col("_outside") & ~F.col("_inside")).cast("long")
+    summed = prefix_sum(ends.withColumn("_flip", flips), ["file_name"], "line_no", "_flip", "_flips")
+    # the fixed state, less the flips so far, in the lowest bit of a rising number
+    fixed = F.when(
+        F.col("_outside") == F.col("_inside"),
+        F.col("line_no") * 2 + (F.col("_outside").cast("long") + F.col("_flips")) % 2,
+    )
+    last = running_max(summed.withColumn("_fixed", fixed), ["file_name"], "line_no", "_fixed", "_last")
+    state = last.withColumn("_open_after", (F.coalesce("_last", F.lit(0)) + F.col("_flips")) % 2 == 1)
+    before = state.where("_open_after").select("file_name", (F.col("line_no") + 1).alias("line_no"), F.lit(True).alias("_within"))
+    return state.join(before, ["file_name", "line_no"], "left").select(
+        "file_name", "line_no", "line", "_open_after", F.col("_within").isNull().alias("_starts")
+    )
 
 
 def records(lines: DataFrame, max_record_chars: int = 1 << 20) -> DataFrame:
@@ -42,11 +65,7 @@ def records(lines: DataFrame, max_record_chars: int = 1 << 20) -> DataFrame:
     unterminated quote produces those) are returned with a null ``record``
     so that the loader rejects them without assembling their text.
     """
-    counted = lines.select("file_name", "line_no", "line", quote_count(F.col("line")).alias("_q"))
-    summed = prefix_sum(counted, ["file_name"], "line_no", "_q", "_q_incl")
-    flagged = summed.withColumn("_starts", ((F.col("_q_incl") - F.col("_q")) % 2) == 0).withColumn(
-        "_open_after", (F.col("_q_incl") % 2) == 1
-    )
+    flagged = open_lines(lines)
     # single-line records: start a record and close every quote they open
     single = flagged.where(F.col("_starts") & ~F.col("_open_after")).select(
         "file_name", "line_no", F.col("line").alias("record"), F.lit(1).cast("long").alias("n_lines")

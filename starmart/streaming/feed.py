@@ -1,10 +1,10 @@
 """Structured Streaming jobs over the rating snapshot feed.
 
 The feed is read as a file stream (each arriving Parquet file is new
-input).  Copies of a snapshot share every column, including ``ingested_at``,
-so ``dropDuplicates(update_id, ingested_at)`` under a watermark on arrival
-time removes repeats while letting Spark evict old dedupe state; event-time
-lateness (``updated_at``) never drops a row.
+input).  Repeats are recognised by ``update_id`` against every id seen so far,
+without a watermark: however late or out of order a row arrives, it counts
+once.  That state holds one id per snapshot, so long-running feeds should use
+the RocksDB state store, which keeps it on disk.
 
 Results are kept in versioned Parquet tables: every micro-batch upserts the
 rows its stateful operator changed and writes the merged table as version
@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -33,18 +34,17 @@ SIX_HOURS_MICROS = 6 * 3_600_000_000
 
 
 def feed_stream(spark: SparkSession, folder: str, file_glob: str = "rating_updates*.parquet", files_per_trigger: int | None = None) -> DataFrame:
-    """The rating feed as a stream of the Parquet files in ``folder``."""
-    reader = spark.readStream.schema(RATING_UPDATES).option("pathGlobFilter", file_glob)
+    """The rating feed as a stream of the Parquet files and datasets in
+    ``folder`` whose name matches ``file_glob``."""
+    reader = spark.readStream.schema(RATING_UPDATES)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob}")
 
 
-def deduplicated(stream: DataFrame, arrival_delay: str = "1 day") -> DataFrame:
-    """Repeated snapshots removed; dedupe state older than the arrival
-    watermark is dropped.  ``arrival_delay`` is how far out of arrival order
-    the feed may deliver rows."""
-    return stream.withWatermark("ingested_at", arrival_delay).dropDuplicates(["update_id", "ingested_at"])
+def deduplicated(stream: DataFrame) -> DataFrame:
+    """Every snapshot once, whenever its copies arrive."""
+    return stream.dropDuplicates(["update_id"])
 
 
 # ---------------------------------------------------------------------------
@@ -71,7 +71,9 @@ class VersionedTable:
     def latest_version(self, below: int | None = None) -> int | None:
         try:
             versions = self.spark.read.parquet(self.root).select("version")
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         if below is not None:
             versions = versions.where(F.col("version") < below)
@@ -143,8 +145,7 @@ def daily_activity(stream: DataFrame) -> DataFrame:
 
 def arrival_lateness(stream: DataFrame) -> DataFrame:
     """Per UTC arrival day: snapshots arrived, those more than a day after
-    their event time, and the largest delay in whole seconds.  Day windows
-    close with the arrival watermark, so their state is evicted."""
+    their event time, and the largest delay in whole seconds."""
     late = (F.unix_micros("ingested_at") - F.unix_micros("updated_at")) > F.lit(DAY_MICROS)
     return (
         deduplicated(stream)
