@@ -42,15 +42,8 @@ def day_parts(d) -> list[Column]:
 
 
 def years_completed(birth, on) -> Column:
-    """Whole years completed from ``birth`` to ``on``; negative when ``on``
-    precedes ``birth``."""
+    """Years from ``birth`` to ``on``, less one before the birthday in the
+    last of them; negative whenever ``on`` precedes ``birth``."""
     b, o = _col(birth), _col(on)
-    diff = F.year(o) - F.year(b)
     before_birthday = (F.month(o) < F.month(b)) | ((F.month(o) == F.month(b)) & (F.dayofmonth(o) < F.dayofmonth(b)))
-    after_birthday = (F.month(o) > F.month(b)) | ((F.month(o) == F.month(b)) & (F.dayofmonth(o) > F.dayofmonth(b)))
-    adjusted = (
-        F.when((diff > 0) & before_birthday, diff - 1)
-        .when((diff < 0) & after_birthday, diff + 1)
-        .otherwise(diff)
-    )
-    return adjusted.cast("long")
+    return (F.year(o) - F.year(b) - before_birthday.cast("int")).cast("long")

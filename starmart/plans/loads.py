@@ -21,7 +21,7 @@ from ..sources.tables import SCHEMAS
 
 INTEGER = r"^[+-]?[0-9]+\z"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,5 @@ x AS (SELECT c.movie_id, c.name_id, b.dob, r.rel,
              month(r.rel) * 100 + day(r.rel) AS mdr, month(b.dob) * 100 + day(b.dob) AS mdb
       FROM c JOIN r ON c.movie_id = r.id JOIN b ON c.name_id = b.id)
 SELECT movie_id, name_id AS director_id, dob AS date_of_birth, rel AS date_published,
-       CAST(CASE WHEN rel >= dob THEN year(rel) - year(dob) - CASE WHEN mdr < mdb THEN 1 ELSE 0 END
-                 ELSE -(year(dob) - year(rel) - CASE WHEN mdb < mdr THEN 1 ELSE 0 END) END AS BIGINT) AS age_years
+       CAST(year(rel) - year(dob) - CASE WHEN mdr < mdb THEN 1 ELSE 0 END AS BIGINT) AS age_years
 FROM x

@@ -38,6 +38,12 @@ def test_numbers_end_where_their_text_ends(spark):
     assert found[1]["avg_rating"] == Decimal("7.2")
 
 
+def test_signed_ratings_round_away_from_zero(spark):
+    found = accepted(spark, ["header", "mv1,-7.25,5,7", "mv2,+7.25,5,7", "mv3,-99.95,5,7"], "ratings.csv")
+    assert [r["avg_rating"] for r in found if r["ok"]] == [Decimal("-7.3"), Decimal("7.3")]
+    assert found[2]["reason"] == "avg_rating:out_of_range"
+
+
 def test_kind_needs_a_folder(spark):
     lines = spark.createDataFrame([("genre.csv", 2, "mv1,Drama"), ("a/genre.csv", 2, "mv1,Drama")], SCHEMA)
     assert {r["file_name"]: r["kind"] for r in delivery_records(lines).collect()} == {"genre.csv": None, "a/genre.csv": "genre.csv"}
