@@ -14,16 +14,19 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .functions.dates import utc_day
 from .plans import analytics as an
 from .plans import dashboard as dash
 from .plans import estimates as est
 from .plans import feed as fd
+from .plans import insights as ins
 from .plans import loads as ld
 from .plans import mart
 from .plans import network as net
 from .plans import quality as qa
 from .plans import refresh as rf
 from .runtime import checkpointed, input_tag, shared_root
+from .sources.stage import file_lines
 from .sources.store import TableStore
 from .sources.tables import Sources
 from .streaming import feed as sf
@@ -293,6 +296,24 @@ def title_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.title_collisions(Sources(spark, data_dir).films)
 
 
+def director_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per director, the films in each genre and their share of the director's films."""
+    src = Sources(spark, data_dir)
+    return ins.director_genre_profile(src.films, src.people, src.film_genres, src.film_ratings, src.director_credits)
+
+
+def genre_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre, how its share of films and its films' ratings change over the years."""
+    src = Sources(spark, data_dir)
+    return ins.genre_trends(src.films, src.film_genres, src.film_ratings)
+
+
+def director_success_traits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly height, birth year, output and genre range of directors go with their ratings."""
+    src = Sources(spark, data_dir)
+    return ins.director_success_traits(src.people, src.director_credits, src.film_ratings, src.film_genres)
+
+
 def film_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free integer key per distinct film id, in id order."""
     return an.film_surrogate_keys(Sources(spark, data_dir).films)
@@ -378,6 +399,13 @@ def film_link_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa.film_link_completeness(src.films, src.film_genres, src.director_credits, src.cast_credits, src.film_ratings)
 
 
+def mart_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the mart and check the written tables: repeated keys, missing links, ratings off the scale."""
+    build_film_mart(spark, data_dir)
+    store = mart_store(spark, data_dir)
+    return qa.mart_integrity_audit({name: store.read(name) for name in mart.MART_TABLES})
+
+
 def quarantine_orphan_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag every credit row; write accepted credits and quarantined credits
     (with the reason) as two tables; return all flagged rows."""
@@ -420,6 +448,14 @@ def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.swap("film_ratings", fd.upsert_ratings(src.film_ratings, src.rating_updates))
 
 
+def monthly_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-end ratings of every film, carried forward through months without news."""
+    feed = Sources(spark, data_dir).rating_updates
+    month = F.trunc(utc_day("updated_at"), "month")
+    last = feed.agg(F.max(month).alias("last")).first()["last"]
+    return ins.monthly_rating_history(fd.distinct_snapshots(feed).withColumn("month", month), F.lit(last).cast("date"))
+
+
 def vote_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Votes gained since each film's previous snapshot in event time."""
     return fd.vote_velocity(Sources(spark, data_dir).rating_updates)
@@ -532,9 +568,14 @@ def load_role_mapping_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_delivery(spark: SparkSession, data_dir: str, strict: bool = False) -> tuple[dict[str, DataFrame], DataFrame]:
     """Load all six files of a delivery.  Returns the accepted staging
     tables by table name and the per-file summary."""
-    src = Sources(spark, data_dir)
-    store = mart_store(spark, data_dir, "delivery")
-    recs = checkpointed(ld.delivery_records(src.source_lines))
+    return load_lines(mart_store(spark, data_dir, "delivery"), Sources(spark, data_dir).source_lines, strict)
+
+
+def load_lines(store: TableStore, lines: DataFrame, strict: bool = False) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Load the files whose numbered text lines are ``lines`` into ``store``:
+    six typed staging tables and a quarantine of rejected records.  A strict
+    load with a rejected record fails before it writes a staging table."""
+    recs = checkpointed(ld.delivery_records(lines))
     parsed = {kind: checkpointed(ld.parse_kind(recs, kind, already_records=True)) for kind in ld.FILES}
     rejected_all = []
     for kind, p in parsed.items():
@@ -553,7 +594,7 @@ def load_delivery(spark: SparkSession, data_dir: str, strict: bool = False) -> t
     for kind, p in parsed.items():
         table = ld.FILES[kind].table
         accepted[table] = store.write(table, p.where(F.col("ok")).select(*ld.staging_columns(kind)))
-    return accepted, ld.summary(parsed, recs, src.source_lines)
+    return accepted, ld.summary(parsed, recs, lines)
 
 
 def delivery_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -562,6 +603,25 @@ def delivery_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary
 
 
+def load_delivery_folder(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Load every CSV file below ``folder`` into the six staging tables and
+    return all accepted records as (staging_table, fields)."""
+    accepted, _ = load_lines(mart_store(spark, folder, "delivery"), file_lines(spark, folder), strict)
+    return ld.typed_fields(accepted)
+
+
+def mart_from_csv_folder(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Load every CSV file below ``folder``, build the five dimensions and
+    the rating fact from the accepted records alone, then drop the staging
+    tables.  Returns the written fact."""
+    loaded = mart_store(spark, folder, "delivery")
+    accepted, _ = load_lines(loaded, file_lines(spark, folder), strict)
+    store = mart_store(spark, folder)
+    write_mart(spark, store, accepted)
+    loaded.drop(list(accepted))
+    return store.read("fact_ratings")
+
+
 # ---------------------------------------------------------------------------
 # refreshes
 # ---------------------------------------------------------------------------

@@ -68,6 +68,17 @@ FILES = {
     ]),
 }
 
+# what each file's staging table is called in reports on a whole delivery
+STAGING_NAMES = {
+    "movie.csv": "movies_staging",
+    "names.csv": "names_staging",
+    "ratings.csv": "ratings_staging",
+    "genre.csv": "genres_staging",
+    "director_mapping.csv": "director_mapping_staging",
+    "role_mapping.csv": "role_mapping_staging",
+}
+
+
 class RejectedRecords(Exception):
     """Raised by a strict load when any record is rejected."""
 
@@ -144,6 +155,16 @@ def staging_columns(kind: str) -> list[str]:
     return [c.name for c in FILES[kind].columns]
 
 
+def typed_fields(accepted: dict[str, DataFrame]) -> DataFrame:
+    """The accepted rows of all staging tables in one table: the name of the
+    table and its typed values in file order, written as text."""
+    parts = []
+    for kind, spec in FILES.items():
+        values = F.array(*[F.col(c).cast("string") for c in staging_columns(kind)])
+        parts.append(accepted[spec.table].select(F.lit(STAGING_NAMES[kind]).alias("staging_table"), values.alias("fields")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def summary(parsed: dict[str, DataFrame], recs: DataFrame, source_lines: DataFrame) -> DataFrame:
     """Per file: records after the header, accepted and rejected.  Files of
     an unknown kind count every record as rejected."""

@@ -278,3 +278,38 @@ def classify_credits(films: DataFrame, people: DataFrame, director_credits: Data
         F.concat_ws(",", F.when(~film_ok, F.lit("film")), F.when(~person_ok, F.lit("person")))
     )
     return flagged.select("credit", "movie_id", "name_id", "category", (film_ok & person_ok).alias("ok"), reason.alias("reason"))
+
+
+MART_KEYS = {
+    "dim_movies": ["movie_id"],
+    "dim_directors": ["director_id"],
+    "dim_genres": ["genre"],
+    "dim_roles": ["role_id", "role_name"],
+    "dim_date": ["date_id"],
+    "fact_ratings": ["rating_id"],
+}
+
+
+def mart_integrity_audit(mart: dict[str, DataFrame]) -> DataFrame:
+    """Checks of a built mart, one row each, also where nothing is wrong:
+    key values in more than one row of a table (they multiply joins), fact
+    rows without a link to a dimension, and ratings off the scale from 1 to
+    10."""
+    columns = ["table_name", "column_name", "check_name", "violations"]
+    row = lambda table, column, check, n: F.struct(
+        F.lit(table).alias(columns[0]), F.lit(column).alias(columns[1]), F.lit(check).alias(columns[2]), n.alias(columns[3])
+    )
+    found = []
+    for table, key in MART_KEYS.items():
+        repeated = mart[table].groupBy(*key).agg(F.count(F.lit(1)).alias("n")).agg(F.count_if(F.col("n") > 1).alias("n"))
+        found.append(repeated.select(row(table, ",".join(key), "repeated_key", F.col("n")).alias("found")))
+    fact = mart["fact_ratings"]
+    links = [c for c in fact.columns if c.startswith("dim_")]
+    counts = fact.agg(
+        *[F.count_if(F.col(c).isNull()).alias(c) for c in links],
+        F.count_if((F.col("rating") < 1) | (F.col("rating") > 10)).alias("rating"),
+    )
+    checks = [row("fact_ratings", c, "missing_link", F.col(c)) for c in links]
+    checks.append(row("fact_ratings", "rating", "out_of_scale", F.col("rating")))
+    found.append(counts.select(F.explode(F.array(*checks)).alias("found")))
+    return reduce(DataFrame.unionByName, found).select("found.*")

@@ -22,10 +22,12 @@ def file_lines(spark: SparkSession, folder: str, pattern: str = "*.csv", name_pa
     """(file_name, line_no, line) for every line of the files matching
     ``pattern`` under ``folder`` (searched recursively).  ``file_name`` is
     the last ``name_parts`` components of the file path, e.g.
-    ``delivery_007/movie.csv``; ``line_no`` starts at 1 in every file."""
+    ``delivery_007/movie.csv``; ``line_no`` starts at 1 in every file.  Lines
+    end with a line feed; a carriage return is part of its line."""
     raw = (
         spark.read.option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", "true")
+        .option("lineSep", "\n")
         .text(folder)
         .select(
             F.substring_index(F.col("_metadata.file_path"), "/", -name_parts).alias("file_name"),
