@@ -12,6 +12,7 @@ nothing is shuffled, and a task that is run again gives the same sequences.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -134,8 +135,8 @@ class WordTokenizer:
 
     For tokenizers that drop white space and never join what it separates:
     the ids of a text are then those of its words, one after another.  Where
-    the tokenizer also ignores case and parts letters from a mark behind them,
-    ``The``, ``the`` and ``the,`` are tokenised once.
+    the tokenizer also ignores case and parts letters from marks behind them,
+    ``The``, ``the`` and ``the!!`` are tokenised once.
     """
 
     def __init__(self, path: str, remembered: int = 1_200_000):
@@ -144,31 +145,53 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.remembered = remembered
         self.ids: dict[str, bytes] = {}
-        whole, letters, mark = self._tokenise(["Word,", "word", ","])
-        self.parts_marks = whole == letters + mark
+        whole, letters, marks, self.comma = self._each(["Word#,!", "word", "#,!", ","])
+        self.parts_marks = whole == letters + marks
 
-    def _tokenise(self, words: list[str]) -> list[bytes]:
+    def _each(self, words: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [np.array(one.ids, dtype="<u4").tobytes() for one in found]
 
-    def _parts(self, word: str) -> tuple[str, ...]:
-        letters, mark = (word[:-1], word[-1]) if word[-1:] in tuple(".,;:!?") else (word, "")
-        # a capital sigma has two small forms, of which tokenizers know one
-        if self.parts_marks and letters.isalpha() and "\u03a3" not in letters:
-            return (letters.lower(), mark) if mark else (letters.lower(),)
-        return (word,)
+    def _together(self, words: list[str]) -> list[bytes]:
+        """The ids of words of letters, tokenised as one text with a comma
+        between them, which costs half as much as one by one."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" , ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
+        commas = np.flatnonzero(ids == np.frombuffer(self.comma, "<u4")[0])
+        if len(self.comma) != _ID_BYTES or len(commas) != len(words) - 1:
+            return self._each(words)
+        cuts, joined = (commas * _ID_BYTES).tolist(), ids.tobytes()
+        starts = [0, *[cut + _ID_BYTES for cut in cuts]]
+        return [joined[start:end] for start, end in zip(starts, [*cuts, len(joined)])]
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of ``words``."""
+        parted, letters, other = {}, set(), set()
+        for word in words:
+            head = word.rstrip(string.punctuation)
+            # a capital sigma has two small forms, of which tokenizers know one
+            if self.parts_marks and head.isalpha() and "\u03a3" not in head:
+                marks = word[len(head):]
+                head = head.lower()
+                parted[word] = head, marks
+                letters.add(head)
+                other.add(marks)
+            else:
+                other.add(word)
+        for new, tokenise in ((letters, self._together), (other, self._each)):
+            missing = list(new.difference(self.ids))
+            if missing:
+                self.ids.update(zip(missing, tokenise(missing)))
+        for word, (head, marks) in parted.items():
+            self.ids[word] = self.ids[head] + self.ids[marks]
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
         if len(self.ids) > self.remembered:
             self.ids.clear()
         words = text.replace("\n", " ").split(" ")
-        new = {word: self._parts(word) for word in set(words).difference(self.ids)}
+        new = set(words).difference(self.ids)
         if new:
-            parts = list({part for found in new.values() for part in found}.difference(self.ids))
-            self.ids.update(zip(parts, self._tokenise(parts)))
-            for word, found in new.items():
-                self.ids[word] = b"".join([self.ids[part] for part in found])
+            self._learn(new)
         return b"".join(map(self.ids.__getitem__, words))
 
 
