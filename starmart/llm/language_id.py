@@ -133,5 +133,5 @@ def language(spark: SparkSession, samples: dict[str, str]) -> Callable[[Column],
     that sorts first.
     """
     known = built_once(spark, samples, automata)
-    return F.udf(lambda text: identify(text, known()), _RESULT)
-
+    # so marked, Spark does not parse a text once more for a filter on its language
+    return F.udf(lambda text: identify(text, known()), _RESULT).asNondeterministic()
