@@ -12,7 +12,7 @@ nothing is shuffled, and a task that is run again gives the same sequences.
 
 from __future__ import annotations
 
-import string
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 _ID_BYTES = 4
 _OUTPUT = "start long, length long, loss_tokens long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -130,69 +131,61 @@ class Packer:
             yield self.sequence(1 << (left.bit_length() - 1) if short else None)
 
 
-class WordTokenizer:
-    """Token ids of texts, remembering the ids of words seen before.
+#: Latin letters, each a character of its own in lower case too, and the marks behind them.
+_LETTERS_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-/:-@\[-`{-~]*)").fullmatch
+
+
+class Alphabet(dict):
+    """How the tokenizer's model spells a letter, by code point."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.split = tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def __missing__(self, letter: int) -> str:
+        self[letter] = "".join(part for part, _ in self.split(chr(letter)))
+        return self[letter]
+
+
+class WordTokenizer(dict):
+    """Token ids of words as little-endian unsigned 32-bit numbers; those of
+    words seen before are remembered.
 
     For tokenizers that drop white space and never join what it separates:
     the ids of a text are then those of its words, one after another.  Where
     the tokenizer also ignores case and parts letters from marks behind them,
-    ``The``, ``the`` and ``the!!`` are tokenised once.
+    ``The``, ``the`` and ``the!!`` are tokenised once, and the tokenizer's
+    model gets the letters without a search for word boundaries.
     """
 
-    def __init__(self, path: str, remembered: int = 1_200_000):
-        from tokenizers import Tokenizer
-
+    def __init__(self, path: str, remembered: int = 1_200_000, longest: int = 64):
         self.tokenizer = Tokenizer.from_file(path)
-        self.remembered = remembered
-        self.ids: dict[str, bytes] = {}
-        whole, letters, marks, self.comma = self._each(["Word#,!", "word", "#,!", ","])
-        self.parts_marks = whole == letters + marks
-
-    def _each(self, words: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(one.ids, dtype="<u4").tobytes() for one in found]
-
-    def _together(self, words: list[str]) -> list[bytes]:
-        """The ids of words of letters, tokenised as one text with a comma
-        between them, which costs half as much as one by one."""
-        ids = np.array(self.tokenizer.encode_batch_fast([" , ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
-        commas = np.flatnonzero(ids == np.frombuffer(self.comma, "<u4")[0])
-        if len(self.comma) != _ID_BYTES or len(commas) != len(words) - 1:
-            return self._each(words)
-        cuts, joined = (commas * _ID_BYTES).tolist(), ids.tobytes()
-        starts = [0, *[cut + _ID_BYTES for cut in cuts]]
-        return [joined[start:end] for start, end in zip(starts, [*cuts, len(joined)])]
-
-    def _learn(self, words: set[str]) -> None:
-        """Remember the ids of ``words``."""
-        parted, letters, other = {}, set(), set()
-        for word in words:
-            head = word.rstrip(string.punctuation)
-            # a capital sigma has two small forms, of which tokenizers know one
-            if self.parts_marks and head.isalpha() and "\u03a3" not in head:
-                marks = word[len(head):]
-                head = head.lower()
-                parted[word] = head, marks
-                letters.add(head)
-                other.add(marks)
-            else:
-                other.add(word)
-        for new, tokenise in ((letters, self._together), (other, self._each)):
-            missing = list(new.difference(self.ids))
-            if missing:
-                self.ids.update(zip(missing, tokenise(missing)))
-        for word, (head, marks) in parted.items():
-            self.ids[word] = self.ids[head] + self.ids[marks]
+        self.remembered, self.longest = remembered, longest
+        self.alphabet = Alphabet(self.tokenizer) if self.tokenizer.pre_tokenizer else {}
+        self.parts_marks = self._whole("Wörd#,!") == self._letters("wörd") + self._whole("#,!")
+
+    def _whole(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def _letters(self, word: str) -> bytes:
+        tokens = self.tokenizer.model.tokenize(word.translate(self.alphabet))
+        return np.array([token.id for token in tokens], dtype="<u4").tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        parts = _LETTERS_MARKS(word) if self.parts_marks else None
+        if parts is None:
+            ids = self._whole(word)
+        else:
+            letters, marks = parts[1].lower(), parts[2]
+            ids = self._letters(word) if letters == word else self[letters] + (self[marks] if marks else b"")
+        if len(word) <= self.longest:
+            self[word] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
-        if len(self.ids) > self.remembered:
-            self.ids.clear()
-        words = text.replace("\n", " ").split(" ")
-        new = set(words).difference(self.ids)
-        if new:
-            self._learn(new)
-        return b"".join(map(self.ids.__getitem__, words))
+        """The ids of ``text``."""
+        if len(self) > self.remembered:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 _tokenizers: dict[str, WordTokenizer] = {}

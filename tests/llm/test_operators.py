@@ -115,6 +115,17 @@ def test_packing_loses_no_token(docs, texts, nothing):
     assert packing.pack_texts(nothing, path, end_id=1).count() == 0
 
 
+def test_word_tokenizer_gives_the_tokenizers_ids():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words, whole = packing.WordTokenizer(path, remembered=500, longest=8), Tokenizer.from_file(path)
+    odd = ["", "  ", "it's IT'S !'s a", "\u0130stanbul I\u0131", "\u03a3\u0391\u03a3", "a\u0301b e\u0301", "x\x1c\x0b\x85z\u3000q", "ab''s", "y" * 300]
+    letters = [f"a{chr(c)}b!{chr(c)}" for c in range(0x21, 0x530)]
+    for text in [*odd, *letters, *map(str.upper, letters)]:
+        assert words.encode(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
+
+
 def test_fingerprints_merge_and_estimate(spark, docs):
     a, b = invented(1, 900), invented(2, 500) + " " + invented(1, 900)
     parts = spark.createDataFrame(
