@@ -12,6 +12,7 @@ format alone would not have given them away.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterator
 
@@ -31,6 +32,8 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+# a number in any spelling, without digits that belong to a word
+_NUMBER = re.compile(r"[^\w\s]*[0-9][\x20().0-9-]*[0-9](?!\w)")
 _TOKEN = re.compile(r"\S+")
 _EDGES = "\"'`.,;:!?()[]{}<>|"
 
@@ -81,10 +84,16 @@ def _contexts(before: list[str]) -> list[str]:
     return [" ".join(before[-n:]) for n in (1, 2) if len(before) >= n]
 
 
-def _identifier(token: str, kind: str) -> str | None:
-    """``token`` without punctuation around it, if it could be of ``kind``."""
-    core = token.strip(_EDGES)
-    fits = "@" in core if kind == "email" else len(core) >= 6 and 2 * len(_digits(core)) > len(core)
+def _identifier(found: str, kind: str) -> str | None:
+    """``found`` without punctuation around it, if it could be of ``kind``."""
+    core = found.strip(_EDGES)
+    # a bracket whose other half stands between the digits is part of them
+    if core.count(")") > core.count("(") and f"({core}" in found:
+        core = f"({core}"
+    elif core.count("(") > core.count(")") and f"{core})" in found:
+        core = f"{core})"
+    size = len(core) - core.count(" ")
+    fits = "@" in core if kind == "email" else size >= 6 and 2 * len(_digits(core)) > size
     return core if fits else None
 
 
@@ -99,13 +108,24 @@ def introductions(text: str, seeds: list[tuple[str, int, int]]) -> Iterator[tupl
                 yield kind, pattern, text[start:end]
 
 
-def introduced(text: str, patterns: dict[str, tuple]) -> Iterator[tuple[str, str, int, int]]:
-    """(kind, pattern, start, end) of every token that follows a pattern."""
+def introduced(
+    text: str, patterns: dict[str, tuple], seeds: list[tuple[str, int, int]]
+) -> Iterator[tuple[str, str, int, int]]:
+    """(kind, pattern, start, end) of what follows each pattern: a token, or
+    for all kinds but emails a whole number, which may have spaces but ends
+    before the next seed."""
+    starts = sorted(start for _, start, _ in seeds)
     before: list[str] = []
+    reach = 0
     for m in _TOKEN.finditer(text):
         for pattern in _contexts(before):
             for kind in patterns.get(pattern, ()):
-                yield kind, pattern, m.start(), m.end()
+                if m.start() >= reach:
+                    following = bisect_right(starts, m.start())
+                    stop = starts[following] if following < len(starts) else len(text)
+                    number = _NUMBER.match(text, m.start(), stop)
+                    reach = max(m.end(), number.end() if number else 0)
+                yield kind, pattern, m.start(), m.end() if kind == "email" else max(m.end(), reach)
         before = [*before[-1:], m.group().lower()]
 
 
@@ -146,11 +166,12 @@ def _graph(docs: DataFrame, patterns: dict[str, tuple]) -> DataFrame:
         for batch in batches:
             edges: Counter = Counter()
             for text in batch["text"]:
-                seeds = {(kind, start): text[start:end] for kind, start, end in seed_spans(text)}
-                for kind, pattern, start, end in introduced(text, shared.value):
-                    token = text[start:end]
-                    seed = seeds.get((kind, start + len(token) - len(token.lstrip("\"'`([{<"))))
-                    edges[kind, pattern, seed or _identifier(token, kind), seed is not None] += 1
+                found = seed_spans(text)
+                seeds = {(kind, start): text[start:end] for kind, start, end in found}
+                for kind, pattern, start, end in introduced(text, shared.value, found):
+                    follows = text[start:end]
+                    seed = seeds.get((kind, start + len(follows) - len(follows.lstrip("\"'`([{<"))))
+                    edges[kind, pattern, seed or _identifier(follows, kind), seed is not None] += 1
             rows = [(*edge, times) for edge, times in edges.items()]
             yield pd.DataFrame(rows, columns=["kind", "pattern", "identifier", "seed", "times"])
 
@@ -191,7 +212,7 @@ def all_spans(text: str | None, patterns: dict[str, tuple]) -> list[tuple[str, i
     seeds = seed_spans(text)
     spans = [(*span, True) for span in seeds]
     taken = 0
-    for kind, _, start, end in introduced(text, patterns) if patterns else ():
+    for kind, _, start, end in introduced(text, patterns, seeds) if patterns else ():
         core = _identifier(text[start:end], kind)
         if core and start >= taken and not any(s < end and start < e for _, s, e in seeds):
             first = text.index(core, start)

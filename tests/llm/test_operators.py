@@ -235,6 +235,21 @@ def test_personal_data(spark, docs, nothing):
     assert docs.select(find("text").alias("s")).where(F.size("s") > 0).count() == 0
 
 
+def test_introduced_numbers_may_have_spaces(spark):
+    """All numbers here are made up for the test."""
+    spaced = ["(212) 555-0100", "030 1234567", "030 (123) 4567", "10 20 30 40"]
+    for number in spaced:
+        text = f"his phone: {number}, or 2nd floor"
+        spans = personal_data.all_spans(text, {"phone:": ("phone",)})
+        assert [(kind, text[start:end]) for kind, start, end, _ in spans] == [("phone", number)]
+    text = "phone: 030 1234567 10.0.0.1 and phone: 5550100 2nd floor"
+    spans = personal_data.all_spans(text, {"phone:": ("phone",)})
+    assert [text[start:end] for _, start, end, _ in spans] == ["10.0.0.1", "030 1234567", "5550100"]
+    # a third of what follows the pattern has no known format
+    rows = [(f"phone: +1 212 555 01{i:02d} rings",) for i in range(40)] + [(f"phone: (212) 555-02{i:02d} rings",) for i in range(20)]
+    assert personal_data.trusted_patterns(spark.createDataFrame(rows, "text string")).get("phone:") == ("phone",)
+
+
 def test_near_duplicates(spark, texts, nothing):
     base = invented(5, 400).split()
     rows = list(texts) + [(100 + i, " ".join([*base[:i * 9], "changed", *base[i * 9 + 1:]])) for i in range(40)]
