@@ -49,10 +49,10 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: st
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
-    find = find_personal_data(spark, trusted_patterns(texts))
-    text = mask_spans("text", find("text"))
-    masked = docs.select(*_columns(docs, text=text))
-    return masked.select(*_columns(masked, n_chars=F.char_length("text").cast(docs.schema["n_chars"].dataType)))
+    found = find_personal_data(docs, trusted_patterns(texts))
+    masked = found.select("row", mask_spans("row.text", "found").alias("text"))
+    changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast(docs.schema["n_chars"].dataType)}
+    return masked.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -15,16 +15,19 @@ import re
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .storage import stored
+from ..runtime import checkpointed
+from .storage import built_once, stored
 
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind: string, start: bigint, end: bigint, seed: boolean>>"
+_CANDIDATES = "array<struct<start: bigint, words: int, kind: int, end: bigint>>"
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -129,38 +132,40 @@ def introduced(
         before = [*before[-1:], m.group().lower()]
 
 
-def _seed_patterns(docs: DataFrame, support: int, patterns: int) -> dict[str, tuple]:
-    """Patterns that introduce at least ``support`` different seeds and a
-    share of 1 / ``patterns`` of them, which bounds how many there can be."""
+def _seed_patterns(docs: DataFrame, support: int) -> DataFrame:
+    """Patterns that introduce at least ``support`` different seeds: kind,
+    pattern."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [row for text in batch["text"] for row in introductions(text, seed_spans(text))]
-            yield pd.DataFrame(rows, columns=["kind", "pattern", "identifier"])
-
-    found = docs.mapInPandas(count, "kind string, pattern string, identifier string")
-    counted = found.groupBy("kind", "pattern", "identifier").count().groupBy("kind", "pattern").agg(
-        F.count(F.lit(1)).alias("different"), F.sum("count").alias("times")
-    ).persist()
-    try:
-        total = counted.agg(F.coalesce(F.sum("times"), F.lit(0))).first()[0]
-        kept = counted.where((F.col("different") >= support) & (F.col("times") * patterns >= total)).collect()
-    finally:
-        counted.unpersist()
-    return _by_pattern(kept)
-
-
-def _by_pattern(rows: list) -> dict[str, tuple]:
+            rows = {row for text in batch["text"] for row in introductions(text, seed_spans(text))}
+            yield pd.DataFrame(list(rows), columns=["kind", "pattern", "identifier"])
+
+    found = docs.mapInPandas(count, "kind string, pattern string, identifier string").distinct()
+    counted = found.groupBy("kind", "pattern").agg(F.count(F.lit(1)).alias("different"))
+    return counted.where(F.col("different") >= support).select("kind", "pattern")
+
+
+def by_pattern(rows: list[tuple[str, str]]) -> dict[str, tuple]:
+    """The kinds of each pattern, from (kind, pattern) pairs."""
     result: dict[str, tuple] = {}
-    for row in sorted(rows, key=lambda r: (r["pattern"], KINDS.index(r["kind"]))):
-        result[row["pattern"]] = (*result.get(row["pattern"], ()), row["kind"])
+    for kind, pattern in sorted(rows, key=lambda row: KINDS.index(row[0])):
+        result[pattern] = (*result.get(pattern, ()), kind)
     return result
 
 
-def _graph(docs: DataFrame, patterns: dict[str, tuple]) -> DataFrame:
+def _blocks(patterns: DataFrame, size: int) -> Iterator[Callable[[], dict[str, tuple]]]:
+    """``patterns`` (kind, pattern) in blocks of about ``size`` rows, as
+    functions that give a block inside tasks; at least one block."""
+    blocks = -(-patterns.count() // size) or 1
+    for block in range(blocks):
+        part = patterns.where(F.pmod(F.xxhash64("pattern"), F.lit(blocks)) == block)
+        yield built_once(patterns.sparkSession, [tuple(row) for row in part.select("kind", "pattern").collect()], by_pattern)
+
+
+def _graph(docs: DataFrame, patterns: Callable[[], dict[str, tuple]]) -> DataFrame:
     """What follows each pattern, and how often: kind, pattern, identifier
     (null for ordinary words), seed, times."""
-    shared = docs.sparkSession.sparkContext.broadcast(patterns)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -168,7 +173,7 @@ def _graph(docs: DataFrame, patterns: dict[str, tuple]) -> DataFrame:
             for text in batch["text"]:
                 found = seed_spans(text)
                 seeds = {(kind, start): text[start:end] for kind, start, end in found}
-                for kind, pattern, start, end in introduced(text, shared.value, found):
+                for kind, pattern, start, end in introduced(text, patterns(), found):
                     follows = text[start:end]
                     seed = seeds.get((kind, start + len(follows) - len(follows.lstrip("\"'`([{<"))))
                     edges[kind, pattern, seed or _identifier(follows, kind), seed is not None] += 1
@@ -180,52 +185,81 @@ def _graph(docs: DataFrame, patterns: dict[str, tuple]) -> DataFrame:
 
 
 def trusted_patterns(
-    docs: DataFrame, trust: float = 0.9, support: int = 5, patterns: int = 5_000, rounds: int = 3
-) -> dict[str, tuple]:
-    """Patterns that introduce personal data, with its kinds, learned from
-    ``docs`` (text, no nulls)."""
-    candidates = _seed_patterns(docs, support, patterns)
-    if not candidates:
-        return {}
-    edges = stored(_graph(docs, candidates), "patterns")
-    edge = [F.col(c) for c in edges.columns]
-    unproven = edges.where(F.col("identifier").isNotNull() & ~F.col("seed"))
-    worth = edges.select(*edge, F.col("seed").cast("double").alias("worth"))
-    for step in range(rounds):
-        rated = worth.groupBy("kind", "pattern").agg(
-            (F.sum(F.col("times") * F.col("worth")) / (F.sum("times") + 1)).alias("trust")
+    docs: DataFrame, trust: float = 0.9, support: int = 5, rounds: int = 3, block: int = 200_000
+) -> DataFrame:
+    """Patterns that introduce personal data, learned from ``docs`` (text, no
+    nulls): kind, pattern.
+
+    Texts are searched for about ``block`` patterns at a time, so what is sent
+    to the tasks stays bounded.
+    """
+    seeded = stored(_seed_patterns(docs, support), "patterns")
+    edges = reduce(DataFrame.unionByName, [stored(_graph(docs, part), "patterns") for part in _blocks(seeded, block)])
+    unproven = edges.where(F.col("identifier").isNotNull() & ~F.col("seed")).select("kind", "pattern", "identifier", "times")
+    totals = edges.groupBy("kind", "pattern").agg(
+        F.sum("times").alias("total"), F.sum(F.when(F.col("seed"), F.col("times")).otherwise(0)).alias("proven")
+    )
+    rated = totals.select("kind", "pattern", (F.col("proven") / (F.col("total") + 1)).alias("trust"))
+    for _ in range(rounds - 1):
+        best = unproven.join(rated, ["kind", "pattern"]).groupBy("kind", "identifier").agg(F.max("trust").alias("best"))
+        gained = unproven.join(best, ["kind", "identifier"]).groupBy("kind", "pattern").agg(
+            F.sum(F.col("times") * F.col("best")).alias("gained")
+        )
+        worth = F.col("proven") + F.coalesce("gained", F.lit(0.0))
+        rated = totals.join(gained, ["kind", "pattern"], "left").select(
+            "kind", "pattern", (worth / (F.col("total") + 1)).alias("trust")
         )
-        if step + 1 < rounds:
-            best = unproven.join(rated, ["kind", "pattern"]).groupBy("kind", "identifier").agg(F.max("trust").alias("best"))
-            worth = edges.join(best, ["kind", "identifier"], "left").select(
-                *edge, F.when(F.col("seed"), 1.0).otherwise(F.coalesce("best", F.lit(0.0))).alias("worth")
-            )
-    # no more rows than candidates, whose number is bounded
-    return _by_pattern(rated.where(F.col("trust") >= trust).collect())
+    return stored(rated.where(F.col("trust") >= trust).select("kind", "pattern"), "patterns")
 
 
-def all_spans(text: str | None, patterns: dict[str, tuple]) -> list[tuple[str, int, int, bool]]:
+def candidates(text: str, seeds: list[tuple[str, int, int]], patterns: dict[str, tuple]) -> list[tuple[int, int, int, int]]:
+    """(start, words in the pattern, place in ``KINDS``, end) of everything
+    that ``patterns`` introduce, could be of their kind and touches no seed."""
+    return [
+        (start, pattern.count(" ") + 1, KINDS.index(kind), end)
+        for kind, pattern, start, end in (introduced(text, patterns, seeds) if patterns else ())
+        if _identifier(text[start:end], kind) and not any(s < end and start < e for _, s, e in seeds)
+    ]
+
+
+def all_spans(text: str | None, patterns: dict[str, tuple], earlier=()) -> list[tuple[str, int, int, bool]]:
     """Seeds of ``text`` and identifiers that ``patterns`` introduce, as
-    (kind, start, end, seed), ordered by kind and start.  What a pattern
-    introduces counts once, and not where it touches a seed."""
+    (kind, start, end, seed), ordered by kind and start.  What patterns
+    introduce counts once, also if other patterns found it ``earlier``."""
     text = text or ""
     seeds = seed_spans(text)
     spans = [(*span, True) for span in seeds]
     taken = 0
-    for kind, _, start, end in introduced(text, patterns, seeds) if patterns else ():
-        core = _identifier(text[start:end], kind)
-        if core and start >= taken and not any(s < end and start < e for _, s, e in seeds):
+    for start, _, kind, end in sorted([*map(tuple, earlier or ()), *candidates(text, seeds, patterns)]):
+        if start >= taken:
+            core = _identifier(text[start:end], KINDS[kind])
             first = text.index(core, start)
-            spans.append((kind, first, first + len(core), False))
+            spans.append((KINDS[kind], first, first + len(core), False))
             taken = end
     return sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1]))
 
 
-def find_personal_data(spark: SparkSession, patterns: dict[str, tuple]) -> Callable[[Column], Column]:
-    """A function from a text column to its spans (see ``SPANS``); null and
-    empty texts have none."""
-    shared = spark.sparkContext.broadcast(patterns)
-    return F.udf(lambda text: all_spans(text, shared.value), SPANS)
+def find_personal_data(docs: DataFrame, patterns: DataFrame, block: int = 200_000) -> DataFrame:
+    """``docs`` packed as ``row`` beside ``found``, the spans of its column
+    ``text`` (see ``SPANS``); null and empty texts have none.
+
+    ``patterns`` (kind, pattern) are applied about ``block`` at a time.
+    Further blocks add to what the earlier ones found.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    result = docs.select(row.alias("row"), F.lit(None).cast(_CANDIDATES).alias("earlier"))
+    parts = _blocks(patterns, block)
+    part = next(parts)
+    for following in parts:
+
+        def add(text, earlier, part=part):
+            text = text or ""
+            return [*map(tuple, earlier or ()), *candidates(text, seed_spans(text), part())]
+
+        result = checkpointed(result.select("row", F.udf(add, _CANDIDATES)("row.text", "earlier").alias("earlier")))
+        part = following
+    find = F.udf(lambda text, earlier: all_spans(text, part(), earlier), SPANS)
+    return result.select("row", find("row.text", "earlier").alias("found"))
 
 
 def masked(text: str | None, spans: list) -> str | None:

@@ -122,15 +122,14 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data."""
     docs = table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    find = find_personal_data(spark, trusted_patterns(docs.select("text")))
-    found = docs.select("doc_id", find("text").alias("found"))
+    found = find_personal_data(docs, trusted_patterns(docs.select("text")))
     seeds = F.filter("found", lambda span: span["seed"])
     listed = lambda spans: F.array_join(
         F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
     )
     count = lambda kind: F.size(F.filter("found", lambda span: span["seed"] & (span["kind"] == kind))).cast("long")
     return found.select(
-        "doc_id",
+        "row.doc_id",
         *[count(kind).alias(f"n_{kind}") for kind in KINDS],
         F.sha2(listed(seeds), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"),

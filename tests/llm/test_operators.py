@@ -225,14 +225,16 @@ def test_personal_data(spark, docs, nothing):
     }
     rows = [(f"words here phone: +1 212 555 01{i:02d} and more",) for i in range(40)] + [("his phone: 2125550199 rings",), ("phone: none",)]
     calls = spark.createDataFrame(rows, "text string")
-    patterns = personal_data.trusted_patterns(calls)
+    trusted = personal_data.trusted_patterns(calls)
+    patterns = personal_data.by_pattern(trusted.collect())
     assert patterns.get("phone:") == ("phone",)
     spans = personal_data.all_spans("his phone: (2125550199), or 12345678", patterns)
     assert spans == [("phone", 12, 22, False)]
     assert personal_data.masked("a b@c.de f", [{"kind": "email", "start": 2, "end": 8}]) == "a <EMAIL> f"
-    assert personal_data.trusted_patterns(nothing.select("text")) == {}
-    find = personal_data.find_personal_data(spark, patterns)
-    assert docs.select(find("text").alias("s")).where(F.size("s") > 0).count() == 0
+    none = personal_data.trusted_patterns(nothing.select("text"))
+    assert none.count() == 0 and personal_data.find_personal_data(calls, none).count() == len(rows)
+    found = personal_data.find_personal_data(docs, trusted)
+    assert found.count() == docs.count() and found.where(F.size("found") > 0).count() == 0
 
 
 def test_introduced_numbers_may_have_spaces(spark):
@@ -247,7 +249,21 @@ def test_introduced_numbers_may_have_spaces(spark):
     assert [text[start:end] for _, start, end, _ in spans] == ["10.0.0.1", "030 1234567", "5550100"]
     # a third of what follows the pattern has no known format
     rows = [(f"phone: +1 212 555 01{i:02d} rings",) for i in range(40)] + [(f"phone: (212) 555-02{i:02d} rings",) for i in range(20)]
-    assert personal_data.trusted_patterns(spark.createDataFrame(rows, "text string")).get("phone:") == ("phone",)
+    trusted = personal_data.trusted_patterns(spark.createDataFrame(rows, "text string"))
+    assert personal_data.by_pattern(trusted.collect()).get("phone:") == ("phone",)
+
+
+def test_rare_patterns_are_kept_beside_very_common_ones(spark):
+    """All numbers here are made up for the test."""
+    rows = [("phone: +1 212 555 0100 rings " * 16_000,)] * 4 + [(f"phone: +1 212 555 01{i:02d} rings",) for i in range(12)]
+    rows += [(f"ask ruf: +49 30 12345{i:02d} now",) for i in range(12)]
+    calls = spark.createDataFrame(rows, "text string")
+    trusted = personal_data.trusted_patterns(calls)
+    assert {("phone", "ruf:"), ("phone", "ask ruf:"), ("phone", "phone:")} <= {tuple(r) for r in trusted.collect()}
+    assert sorted(personal_data.trusted_patterns(calls, block=2).collect()) == sorted(trusted.collect())
+    texts = spark.createDataFrame([("ask ruf: 030 1234567, phone: 5550100 or +1 212 555 0100",), (None,)], "text string")
+    whole, parts = (personal_data.find_personal_data(texts, trusted, block).collect() for block in (1000, 1))
+    assert whole == parts and [len(r["found"]) for r in whole] == [3, 0]
 
 
 def test_near_duplicates(spark, texts, nothing):
