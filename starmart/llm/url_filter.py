@@ -16,6 +16,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .storage import stored
+
 ALLOW, BLOCK = "allow", "block"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -48,6 +50,11 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _PARTS, 2), F.lit(""))
 
 
+def host_suffix(host: Column) -> Column:
+    """The last two labels of ``host``."""
+    return F.substring_index(host, ".", -2)
+
+
 def _count(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern)).cast("double")
 
@@ -77,7 +84,7 @@ def with_features(urls: DataFrame) -> DataFrame:
         _entropy(url).alias("entropy"),
         _count(url, r"[?&][^=&#]*=").alias("parameters"),
         _count(url, "-").alias("hyphens"),
-        F.substring_index("host", ".", -2).alias("suffix"),
+        host_suffix(F.col("host")).alias("suffix"),
     )
 
 
@@ -89,34 +96,34 @@ class UrlModel:
 
     @staticmethod
     def vectors(featured: DataFrame, suffixes: DataFrame, block_share: float) -> DataFrame:
-        # one row per suffix of the bounded sample, so small enough to broadcast
-        known = featured.join(F.broadcast(suffixes), "suffix", "left").withColumns(
+        known = featured.join(suffixes, "suffix", "left").withColumns(
             {"suffix_rate": F.coalesce("suffix_rate", F.lit(block_share)), "suffix_seen": F.coalesce("suffix_seen", F.lit(0.0))}
         )
         return VectorAssembler(inputCols=[*_LEXICAL, "suffix_rate", "suffix_seen"], outputCol="features").transform(known)
 
     @classmethod
     def fit(cls, labelled: DataFrame, sample_rows: int = 20_000, trees: int = 20, depth: int = 4) -> "UrlModel":
-        """Fit to ``labelled`` (url, host, path, blocked), of which about
-        ``sample_rows`` distinct urls chosen by hash are used.  With one
-        class only, every url gets that class; with none, ``allow``."""
-        urls = labelled.groupBy("url", "host", "path").agg(F.max("blocked").cast("double").alias("label"))
-        share = sample_rows / max(labelled.agg(F.approx_count_distinct("url")).first()[0], 1)
-        sample = with_features(urls.where(F.pmod(F.xxhash64("url"), F.lit(1_000_003)) < share * 1_000_003)).coalesce(4)
-        sample = sample.persist()
+        """Fit to ``labelled`` (url, host, path, blocked).  Suffix statistics
+        count all its distinct urls; the trees are fitted to about
+        ``sample_rows`` of them, chosen by hash.  With one class only, every
+        url gets that class; with none, ``allow``."""
+        label = F.max("blocked").cast("double").alias("label")
+        counted = labelled.groupBy("url", host_suffix(F.col("host")).alias("suffix")).agg(label).groupBy("suffix")
+        counts = stored(counted.agg(F.count("label").alias("urls"), F.sum("label").alias("blocked")), "suffixes")
+        rows, blocked = counts.agg(F.coalesce(F.sum("urls"), F.lit(0)), F.coalesce(F.sum("blocked"), F.lit(0.0))).first()
+        rate = blocked / rows if rows else 0.0
+        suffixes = counts.select(
+            "suffix",
+            ((F.col("blocked") + 5 * rate) / (F.col("urls") + 5)).alias("suffix_rate"),
+            F.log1p("urls").alias("suffix_seen"),
+        )
+        if not 0 < blocked < rows:
+            return cls(suffixes, rate)
+        chosen = F.pmod(F.xxhash64("url"), F.lit(1_000_003)) < sample_rows / rows * 1_000_003
+        urls = labelled.where(chosen).groupBy("url", "host", "path").agg(label)
+        sample = cls.vectors(with_features(urls), suffixes, rate).select("label", "features").coalesce(4).persist()
         try:
-            rows, blocked = sample.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
-            rate = blocked / rows if rows else 0.0
-            statistics = sample.groupBy("suffix").agg(
-                ((F.sum("label") + 5 * rate) / (F.count("label") + 5)).alias("suffix_rate"),
-                F.log1p(F.count("label")).alias("suffix_seen"),
-            )
-            suffixes = sample.sparkSession.createDataFrame(statistics.collect(), statistics.schema)
-            model = None
-            if 0 < blocked < rows:
-                learner = GBTClassifier(maxIter=trees, maxDepth=depth, seed=7)
-                model = learner.fit(cls.vectors(sample, suffixes, rate).select("label", "features"))
-            return cls(suffixes, rate, model)
+            return cls(suffixes, rate, GBTClassifier(maxIter=trees, maxDepth=depth, seed=7).fit(sample))
         finally:
             sample.unpersist()
 

@@ -172,6 +172,15 @@ def test_url_rules_and_model(spark):
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_suffix_statistics_count_all_urls(spark):
+    urls = [(f"http://a.com/{i}", "a.com", False) for i in range(3000)] + [(f"http://x.rare.net/{i}", "x.rare.net", True) for i in range(20)]
+    labelled = spark.createDataFrame([(url, host, "/", blocked) for url, host, blocked in urls * 2], "url string, host string, path string, blocked boolean")
+    model = url_filter.UrlModel.fit(labelled, sample_rows=100, trees=1)
+    assert {r["suffix"]: round(np.expm1(r["suffix_seen"])) for r in model.suffixes.collect()} == {"a.com": 3000, "rare.net": 20}
+    one_class = url_filter.UrlModel.fit(labelled.where("blocked"), sample_rows=10).verdicts(labelled)
+    assert {r["predicted"] for r in one_class.collect()} == {"block"}
+
+
 def test_archive_round_trip(spark):
     long = "<p>repeated</p>" * 10
     rows = [(3, "u3", long), (1, "u1", long), (1, "u1", long), (2, "u\r\n2", "short"), (4, None, "short"), (5, "u", None), (None, "n", long)]
