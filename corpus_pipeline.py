@@ -32,12 +32,15 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of every group of near
-    duplicates.  A document without a doc_id stays if its group has none."""
-    groups = near_duplicates(docs, shingle=3, distance=3)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["kept_id"]), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    """Keep one document of every group of near duplicates: the one with the
+    smallest doc_id, or any if none has a doc_id.  Groups depend on the texts
+    alone, so documents may share a doc_id or lack one."""
+    keyed = stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*_columns(docs)).alias("doc")), "keyed")
+    groups = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "doc.text"), shingle=3, distance=3)
+    members = groups.select(F.col("doc_id").alias("key"), "component_id").join(keyed.select("key", "doc.doc_id"), "key")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    first = members.groupBy("component_id").agg(F.min_by("key", rank).alias("key"))
+    return keyed.join(first, "key", "left_semi").select("doc.*")
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,6 +8,15 @@ from starmart.llm.storage import stored
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
+def test_documents_with_shared_or_missing_ids_stay(spark, tmp_path):
+    texts = [" ".join(f"{word}{i * k}" for k in range(1, 30)) for i, word in enumerate(["tree", "boat", "hill", "lamp", "door"], 1)]
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (None, texts[4]), (9, texts[4]), (8, texts[4])]
+    docs = spark.createDataFrame([(i, t, "en", None, len(t)) for i, t in rows], COLUMNS)
+    kept = corpus_pipeline.remove_near_duplicates(spark, docs, str(tmp_path))
+    expected = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4])]
+    assert sorted(map(str, kept.select("doc_id", "text").collect())) == sorted(map(str, spark.createDataFrame(expected, "doc_id long, text string").collect()))
+
+
 def test_stages_keep_clean_documents(spark, tmp_path):
     clean = "the quiet river runs under a wooden bridge and children count the boats that pass number {}"
     leaked = "which of these planets has the largest number of moons in our solar system today"
