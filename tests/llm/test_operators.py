@@ -157,6 +157,16 @@ def test_shards_hold_every_record_once(spark, docs, nothing):
     assert sharding.write_shards(nothing, "doc_id", size, new_path(spark, "shards"), shards=4).count() == 0
 
 
+def test_copies_of_a_record_spread_over_buckets(spark):
+    rows = [(1, "again")] * 3500 + [(i, f"text {i}") for i in range(50)] + [(None, None)] * 3
+    records, path = spark.createDataFrame(rows, "doc_id long, text string"), new_path(spark, "shards")
+    shards = sharding.write_shards(records, "doc_id", F.lit(20), path, shards=4, bucket_bytes=2000)
+    found = shards.select("record.*", "shard", "slot").collect()
+    assert Counter(tuple(r)[:2] for r in found) == Counter(rows)
+    assert len({(r["shard"], r["slot"]) for r in found}) == len(rows)
+    assert max(r["count"] for r in spark.read.parquet(path).groupBy("bucket").count().collect()) < 500
+
+
 def test_url_rules_and_model(spark):
     rules = [url_filter.Rule("org", "/", "allow"), url_filter.Rule("bad.org", "/x", "block"), url_filter.Rule("com", "/ads", "block")]
     urls = ["http://A.Bad.org/x1?q", "https://bad.org/y", "http://notbad.org/x", None, "no url", "http://org", "http://k.com/ads#1"]
