@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .decontamination import benchmark_passages
+from .infilling import PLAIN, infill_texts, original_text
 from .language_id import language, sample_texts
 from .lm_scoring import score_texts
+from .odd_sketches import near_copies
 from .packing import pack_texts
 from .personal_data import KINDS, find_personal_data, trusted_patterns
 from .sharding import shard_of, write_shards
@@ -22,6 +24,7 @@ from .simhash import near_duplicates
 from .storage import new_path
 from .url_filter import ALLOW, BLOCK, Rule, judge_urls
 from .warc import read_archive, write_archive
+from .whitening import whiten
 
 URL_RULES = (
     Rule("org", "/", ALLOW),
@@ -143,3 +146,35 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, and the text that
+    is rebuilt from the result."""
+    found = infill_texts(table(spark, data_dir, "documents").select("doc_id", "text"), seed=1)
+    cut = lambda value: F.when(F.col("infill.form") != PLAIN, value)
+    return found.select(
+        "row.doc_id",
+        "infill.n",
+        "infill.form",
+        cut(F.col("infill.first")).alias("prefix_chars"),
+        cut(F.col("infill.second") - F.col("infill.first")).alias("middle_chars"),
+        F.sha2("infill.output", 256).alias("output_sha256"),
+        F.sha2(original_text(F.col("infill.form"), F.col("infill.output")), 256).alias("restored_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding in the four directions in which all of them vary most,
+    uncorrelated and with variance one."""
+    found = whiten(table(spark, data_dir, "embeddings").select("vec_id", "embedding"), "embedding", components=4, scale=256)
+    return found.select(
+        "row.vec_id", "component", "n", F.col("deviation").try_cast("long").alias("deviation"), "whitened", "explained", "identity_error"
+    )
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies of every document, of which the one with the
+    smallest doc_id is kept."""
+    copies = near_copies(table(spark, data_dir, "documents").select("doc_id", "text"), percent=85)
+    return copies.select("*", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
