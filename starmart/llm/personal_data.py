@@ -12,10 +12,11 @@ format alone would not have given them away.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -37,8 +38,10 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # a number in any spelling, without digits that belong to a word
 _NUMBER = re.compile(r"[^\w\s]*[0-9][\x20().0-9-]*[0-9](?!\w)")
-_TOKEN = re.compile(r"\S+")
+# white-space tokens with a digit or an @, as every identifier has one
+_TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*")
 _EDGES = "\"'`.,;:!?()[]{}<>|"
+_OPENING = "\"'`([{<"
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -82,6 +85,17 @@ def seed_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
+def _words_before(text: str, at: int) -> list[str]:
+    """The last two words before ``at``, or as many as there are."""
+    width = 40
+    while True:
+        words = text[max(0, at - width):at].split()
+        # the first word may be cut off
+        if len(words) > 2 or width >= at:
+            return [word.lower() for word in words[-2:]]
+        width *= 4
+
+
 def _contexts(before: list[str]) -> list[str]:
     """Patterns that end right before a position: its last word and words."""
     return [" ".join(before[-n:]) for n in (1, 2) if len(before) >= n]
@@ -103,33 +117,30 @@ def _identifier(found: str, kind: str) -> str | None:
 def introductions(text: str, seeds: list[tuple[str, int, int]]) -> Iterator[tuple[str, str, str]]:
     """(kind, pattern, identifier) for every seed that begins a token."""
     for kind, start, end in seeds:
-        head = text[max(0, start - 80):start].rstrip("\"'`([{<")
-        if not head or head[-1].isspace():
-            words = head.lower().split()
-            # a word cut off by the window's edge is no context
-            for pattern in _contexts(words[1:] if start > 80 else words):
+        first = start
+        while first and text[first - 1] in _OPENING:
+            first -= 1
+        if not first or text[first - 1].isspace():
+            for pattern in _contexts(_words_before(text, first)):
                 yield kind, pattern, text[start:end]
 
 
 def introduced(
     text: str, patterns: dict[str, tuple], seeds: list[tuple[str, int, int]]
 ) -> Iterator[tuple[str, str, int, int]]:
-    """(kind, pattern, start, end) of what follows each pattern: a token, or
-    for all kinds but emails a whole number, which may have spaces but ends
-    before the next seed."""
+    """(kind, pattern, start, end) of what follows each pattern and has a
+    digit or an @: a token, or for all kinds but emails a whole number, which
+    may have spaces but ends before the next seed."""
     starts = sorted(start for _, start, _ in seeds)
-    before: list[str] = []
     reach = 0
     for m in _TOKEN.finditer(text):
-        for pattern in _contexts(before):
+        if m.start() >= reach:
+            following = bisect_right(starts, m.start())
+            number = _NUMBER.match(text, m.start(), starts[following] if following < len(starts) else len(text))
+            reach = max(m.end(), number.end() if number else 0)
+        for pattern in _contexts(_words_before(text, m.start())):
             for kind in patterns.get(pattern, ()):
-                if m.start() >= reach:
-                    following = bisect_right(starts, m.start())
-                    stop = starts[following] if following < len(starts) else len(text)
-                    number = _NUMBER.match(text, m.start(), stop)
-                    reach = max(m.end(), number.end() if number else 0)
                 yield kind, pattern, m.start(), m.end() if kind == "email" else max(m.end(), reach)
-        before = [*before[-1:], m.group().lower()]
 
 
 def _seed_patterns(docs: DataFrame, support: int) -> DataFrame:
@@ -163,21 +174,36 @@ def _blocks(patterns: DataFrame, size: int) -> Iterator[Callable[[], dict[str, t
         yield built_once(patterns.sparkSession, [tuple(row) for row in part.select("kind", "pattern").collect()], by_pattern)
 
 
+def occurrences(text: str, patterns: dict[str, tuple]) -> Counter:
+    """How often each pattern stands before another word of ``text``."""
+    words = text.lower().split()
+    found = Counter(filter(patterns.__contains__, words[:-1]))
+    found.update(filter(patterns.__contains__, map(" ".join, zip(words, words[1:-1]))))
+    return found
+
+
 def _graph(docs: DataFrame, patterns: Callable[[], dict[str, tuple]]) -> DataFrame:
     """What follows each pattern, and how often: kind, pattern, identifier
     (null for ordinary words), seed, times."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = patterns()
         for batch in batches:
-            edges: Counter = Counter()
+            edges, total = Counter(), Counter()
             for text in batch["text"]:
+                total.update(occurrences(text, known))
                 found = seed_spans(text)
                 seeds = {(kind, start): text[start:end] for kind, start, end in found}
-                for kind, pattern, start, end in introduced(text, patterns(), found):
+                for kind, pattern, start, end in introduced(text, known, found):
                     follows = text[start:end]
-                    seed = seeds.get((kind, start + len(follows) - len(follows.lstrip("\"'`([{<"))))
-                    edges[kind, pattern, seed or _identifier(follows, kind), seed is not None] += 1
+                    seed = seeds.get((kind, start + len(follows) - len(follows.lstrip(_OPENING))))
+                    if identifier := seed or _identifier(follows, kind):
+                        edges[kind, pattern, identifier, seed is not None] += 1
+            words = Counter({(kind, pattern): times for pattern, times in total.items() for kind in known[pattern]})
+            for (kind, pattern, *_), times in edges.items():
+                words[kind, pattern] -= times
             rows = [(*edge, times) for edge, times in edges.items()]
+            rows += [(*edge, None, False, times) for edge, times in words.items()]
             yield pd.DataFrame(rows, columns=["kind", "pattern", "identifier", "seed", "times"])
 
     edges = docs.mapInPandas(count, "kind string, pattern string, identifier string, seed boolean, times long")
@@ -215,10 +241,19 @@ def trusted_patterns(
 def candidates(text: str, seeds: list[tuple[str, int, int]], patterns: dict[str, tuple]) -> list[tuple[int, int, int, int]]:
     """(start, words in the pattern, place in ``KINDS``, end) of everything
     that ``patterns`` introduce, could be of their kind and touches no seed."""
+    if not patterns:
+        return []
+    spans = sorted((start, end) for _, start, end in seeds)
+    starts, reached = [start for start, _ in spans], list(accumulate((end for _, end in spans), max))
+
+    def free(start: int, end: int) -> bool:
+        earlier = bisect_left(starts, end)
+        return not earlier or reached[earlier - 1] <= start
+
     return [
         (start, pattern.count(" ") + 1, KINDS.index(kind), end)
-        for kind, pattern, start, end in (introduced(text, patterns, seeds) if patterns else ())
-        if _identifier(text[start:end], kind) and not any(s < end and start < e for _, s, e in seeds)
+        for kind, pattern, start, end in introduced(text, patterns, seeds)
+        if free(start, end) and _identifier(text[start:end], kind)
     ]
 
 
