@@ -63,16 +63,21 @@ class Piece:
 
 
 class Packer:
-    """Places waiting pieces into sequences, one sequence at a time."""
+    """Places waiting pieces into sequences, one sequence at a time.  It holds
+    ``waiting`` pieces of together about ``most_tokens`` tokens."""
 
-    def __init__(self, limits: Limits, waiting: int, cut: bool):
+    def __init__(self, limits: Limits, waiting: int, cut: bool, most_tokens: int = 4_000_000):
+        self.most_tokens = most_tokens
         self.limits, self.cut, self.count = limits, cut, 0
         self.whole = np.array([limits.tokens, limits.segments, limits.loss_tokens], dtype=np.int64)
         self.sizes = np.zeros((waiting, 3), dtype=np.int64)
         self.pieces: list[Piece] = []
 
     def full(self) -> bool:
-        return len(self.pieces) == len(self.sizes)
+        return len(self.pieces) == len(self.sizes) or self._tokens() > self.most_tokens
+
+    def _tokens(self) -> int:
+        return int(self.sizes[: len(self.pieces), 0].sum())
 
     def add(self, piece: Piece) -> None:
         self.sizes[len(self.pieces)] = piece.size()
@@ -117,8 +122,9 @@ class Packer:
         return placed
 
     def until(self, waiting: int) -> Iterator[list[Piece]]:
-        """Fill sequences until no more than ``waiting`` pieces are left."""
-        while len(self.pieces) > waiting:
+        """Fill sequences until no more than ``waiting`` pieces are left, and
+        half of the tokens that may wait."""
+        while len(self.pieces) > waiting or self._tokens() > self.most_tokens // 2:
             yield self.sequence()
 
     def rest(self) -> Iterator[list[Piece]]:
@@ -126,7 +132,7 @@ class Packer:
         a sequence goes into ones whose lengths are powers of two, which
         need no padding."""
         while self.pieces:
-            left = int(self.sizes[: len(self.pieces), 0].sum())
+            left = self._tokens()
             short = self.cut and left < self.limits.tokens
             yield self.sequence(1 << (left.bit_length() - 1) if short else None)
 
@@ -157,9 +163,10 @@ class WordTokenizer(dict):
     model gets the letters without a search for word boundaries.
     """
 
-    def __init__(self, path: str, remembered: int = 1_200_000, longest: int = 64):
+    def __init__(self, path: str, remembered_bytes: int = 30_000_000, longest: int = 64):
         self.tokenizer = Tokenizer.from_file(path)
-        self.remembered, self.longest = remembered, longest
+        # a word takes about 160 bytes with its ids and its place
+        self.remembered, self.longest = remembered_bytes // 160, longest
         self.alphabet = Alphabet(self.tokenizer) if self.tokenizer.pre_tokenizer else {}
         self.parts_marks = self._whole("Wörd#,!") == self._letters("wörd") + self._whole("#,!")
 
@@ -178,13 +185,13 @@ class WordTokenizer(dict):
             letters, marks = parts[1].lower(), parts[2]
             ids = self._letters(word) if letters == word else self[letters] + (self[marks] if marks else b"")
         if len(word) <= self.longest:
+            if len(self) >= self.remembered:
+                self.clear()
             self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``."""
-        if len(self) > self.remembered:
-            self.clear()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
