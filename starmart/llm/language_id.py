@@ -84,27 +84,32 @@ def phrase_count(start: dict, text: str) -> int:
     return phrases + (state is not start)
 
 
-def sample_texts(labelled: DataFrame, texts_per_language: int = 150, chars_per_text: int = 800) -> dict[str, str]:
+def sample_texts(labelled: DataFrame, pieces_per_language: int = 75, piece_chars: int = 800) -> dict[str, str]:
     """Sample text per language from ``labelled`` (text, lang).
 
-    Distinct texts are chosen by hash, about ``texts_per_language`` of each
-    language, and each gives at most ``chars_per_text`` characters, so the
-    result is bounded however large the input is.
+    Every text is divided into pieces of ``piece_chars`` characters.  Of these,
+    wherever they stand, about ``pieces_per_language`` different ones are chosen
+    by hash for each language, so the result is bounded however large the
+    input is.
     """
-    known = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select(
-        "lang", "text", F.xxhash64("text").alias("h")
+    known = labelled.where((F.char_length("text") > 0) & F.col("lang").isNotNull()).select(
+        "lang", "text", F.xxhash64("text").alias("h"), F.ceil(F.char_length("text") / piece_chars).cast("int").alias("pieces")
     )
-    sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.approx_count_distinct("h").alias("n")).collect()}
+    sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.sum("pieces").alias("n")).collect()}
     if not sizes:
         return {}
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, texts_per_language / max(n, 1))])
+    limit = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, pieces_per_language / n * 2.0**53)])
+    drawn = F.filter(
+        F.sequence(F.lit(0), F.col("pieces") - 1),
+        lambda i: F.shiftrightunsigned(F.xxhash64("h", i), 11) < limit[F.col("lang")],
+    )
     chosen = (
-        known.where(F.pmod("h", F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
-        .groupBy("lang", "h")
-        .agg(F.min(F.substring("text", 1, chars_per_text)).alias("piece"))
+        known.select("lang", "text", "h", F.explode(drawn).alias("i"))
+        .groupBy("lang", "h", "i")
+        .agg(F.min(F.substring("text", F.col("i") * piece_chars + 1, F.lit(piece_chars))).alias("piece"))
     )
     pieces: dict[str, list[str]] = {lang: [] for lang in sizes}
-    for row in chosen.orderBy("lang", "h").collect():
+    for row in chosen.orderBy("lang", "h", "i").collect():
         pieces[row["lang"]].append(normalised(row["piece"]))
     return {lang: "".join(found) for lang, found in sorted(pieces.items()) if found}
 

@@ -67,8 +67,17 @@ def test_phrases_are_longest_matches():
 
 
 def test_language_sample_is_bounded_and_may_be_empty(docs, nothing):
-    samples = language_id.sample_texts(docs, texts_per_language=5, chars_per_text=50)
+    samples = language_id.sample_texts(docs, pieces_per_language=5, piece_chars=50)
     assert set(samples) <= {"en"} and len(samples.get("en", "")) < 20 * 52
+
+
+def test_language_sample_takes_all_parts_of_a_text(spark):
+    text = " ".join("ab"[i % 2] * (1 + i) for i in range(40))
+    samples = language_id.sample_texts(spark.createDataFrame([(text, "en")], "text string, lang string"), 1000, 7)
+    assert samples["en"].replace(" ", "") == language_id.normalised(text).replace(" ", "")
+
+
+def test_no_language_sample(nothing):
     assert language_id.sample_texts(nothing) == {}
 
 
@@ -119,7 +128,7 @@ def test_word_tokenizer_gives_the_tokenizers_ids():
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    words, whole = packing.WordTokenizer(path, remembered=500, longest=8), Tokenizer.from_file(path)
+    words, whole = packing.WordTokenizer(path, remembered_bytes=80_000, longest=8), Tokenizer.from_file(path)
     odd = ["", "  ", "it's IT'S !'s a", "\u0130stanbul I\u0131", "\u03a3\u0391\u03a3", "a\u0301b e\u0301", "x\x1c\x0b\x85z\u3000q", "ab''s", "y" * 300]
     letters = [f"a{chr(c)}b!{chr(c)}" for c in range(0x21, 0x530)]
     for text in [*odd, *letters, *map(str.upper, letters)]:
