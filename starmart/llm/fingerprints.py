@@ -10,6 +10,7 @@ one lies in the other, and one alone how many distinct shingles there are.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -25,9 +26,13 @@ SIZE = 128
 SHINGLE = 5
 
 
+@lru_cache(maxsize=4)
 def smallest_hashes(text: str | None, size: int = SIZE, shingle: int = SHINGLE) -> list[int]:
     """The ``size`` smallest distinct shingle hashes in ascending order, as
-    signed 64-bit numbers.  A shorter text is one shingle; no words, none."""
+    signed 64-bit numbers.  A shorter text is one shingle; no words, none.
+
+    The last results are remembered, for rows that hold the text of the row
+    before or after them as well."""
     words = spaced_words(text)
     if not words:
         return []
