@@ -20,6 +20,7 @@ from .plans import dashboard as dash
 from .plans import estimates as est
 from .plans import feed as fd
 from .plans import insights as ins
+from .plans import literal
 from .plans import loads as ld
 from .plans import mart
 from .plans import network as net
@@ -741,3 +742,15 @@ def literal_fact_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of the fact table in the literal build of the model,
     computed from per-film factors instead of building it."""
     return mart.literal_fact_size(Sources(spark, data_dir).staging())
+
+
+def literal_fact_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which range of ``rating_id`` each rated film takes up in the literal
+    build of the fact, computed without building it."""
+    return literal.film_ranges(literal.factorise(Sources(spark, data_dir).staging()))
+
+
+def literal_fact_page(spark: SparkSession, data_dir: str, first: int = 1, last: int = 10_000) -> DataFrame:
+    """One page of the fact of the literal model: its rows from ``first`` to
+    ``last`` by ``rating_id``, computed without building the others."""
+    return literal.fact_rows(literal.factorise(Sources(spark, data_dir).staging()), first, last)

@@ -134,3 +134,26 @@ def running_max(
         .withColumn(name, F.greatest(F.col("_carry"), F.col("_within")))
         .drop(blk, "_carry", "_within")
     )
+
+
+def running_total(df: DataFrame, order: Sequence[Column | str], value: str, name: str, buckets: int | None = None) -> DataFrame:
+    """Add ``name``, the sum of ``value`` over all rows that come earlier in
+    ``order``; 0 for the first.
+
+    Rows are cut into slices of the order as in :func:`gap_free_key`, so a key
+    with very many rows is spread over slices as well.
+    """
+    cols = _order_cols(order)
+    sliced = checkpointed(
+        df.repartitionByRange(buckets or default_buckets(df), *cols)
+        .sortWithinPartitions(*cols)
+        .withColumn(_SLICE, F.spark_partition_id().cast("long"))
+        .withColumn(_MONO, F.monotonically_increasing_id())
+    )
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    totals = sliced.groupBy(_SLICE).agg(F.sum(value).alias("_n"))
+    offsets = totals.select(_SLICE, F.coalesce(F.sum("_n").over(before.orderBy(_SLICE)), F.lit(0)).alias(_OFFSET))
+    inside = F.coalesce(F.sum(value).over(before.partitionBy(_SLICE).orderBy(_MONO)), F.lit(0))
+    # one offset for each slice: as many rows as there are tasks
+    within = sliced.withColumn("_inside", inside).join(F.broadcast(offsets), _SLICE)
+    return within.select(*df.columns, (F.col(_OFFSET) + F.col("_inside")).alias(name))

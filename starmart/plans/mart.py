@@ -7,8 +7,8 @@ grows linearly with the credits.  (Joining genres on the genre *name*, as a
 literal build of the model does, multiplies every film by all
 films of its genres and grows quadratically; that variant is not built.)
 
-All fact joins are on the film id, so Spark shuffles each side by film once
-and chains the sort-merge joins without re-shuffling.
+All fact joins are on the film id and a cell of the film's grid, so Spark
+shuffles each side once and chains the joins without re-shuffling.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import day_parts
+from ..operators.grid import combinations
 from ..operators.keys import gap_free_key
-from ..operators.skew import salted_join
 
 FILM_COLUMNS = [
     "title", "year", "date_published", "duration", "country",
@@ -99,17 +99,6 @@ def _known_keys(links: DataFrame, people: DataFrame) -> DataFrame:
     )
 
 
-def _padded(side: DataFrame, films: DataFrame) -> DataFrame:
-    """``side`` (f, values...) plus one all-null row for every film in
-    ``films`` that has no row in ``side``.  Joining padded sides with inner
-    joins gives the same rows as left joins, and inner joins let adaptive
-    execution split a film with a very large side on either side of the
-    join."""
-    missing = films.join(side.select("f").distinct(), "f", "left_anti")
-    nulls = [F.lit(None).cast(side.schema[c].dataType).alias(c) for c in side.columns if c != "f"]
-    return side.unionByName(missing.select("f", *nulls))
-
-
 def fact_ratings(
     films: DataFrame,
     people: DataFrame,
@@ -128,16 +117,12 @@ def fact_ratings(
     per distinct combination, numbered 1..N by film, genre id, director key,
     role key, date and rating, ascending with nulls last.
 
-    Every side is reduced to distinct (film, value) pairs first and padded
-    with a null row for rated films it lacks, then all sides are joined on
-    the film id with inner joins.  A film holding a large share of genre or
-    credit rows produces a large share of the fact, so each join is salted:
-    a film with more than ``rows_per_task`` rows on a side has that side
-    spread over several tasks (see :mod:`starmart.operators.skew`).
+    Every side is reduced to distinct (film, value) pairs first.  A film whose
+    sides together give more than ``rows_per_task`` rows is spread over
+    several tasks (see :mod:`starmart.operators.grid`).
     """
     genres = genres if genres is not None else dim_genres(film_genres)
     ratings = film_ratings.select(F.col("movie_id").alias("f"), F.col("avg_rating").alias("rating")).distinct()
-    rated = ratings.select("f").distinct()
     movies = films.select(
         F.col("id").alias("f"),
         F.col("id").alias("dim_movies_movie_id"),
@@ -154,9 +139,7 @@ def fact_ratings(
     cast = _known_keys(cast_credits, people).select(
         F.col("movie_id").alias("f"), F.col("person_key").alias("dim_roles_role_id")
     )
-    expanded = ratings
-    for side in (movies, film_genre_ids, directors, cast):
-        expanded = salted_join(expanded, _padded(side, rated), "f", rows_per_task)
+    expanded = combinations([ratings, movies, film_genre_ids, directors, cast], "f", rows_per_task)
     numbered = gap_free_key(
         expanded,
         ["f", "dim_genres_genre_id", "dim_directors_director_id", "dim_roles_role_id", "dim_date_date_id", "rating"],
