@@ -26,6 +26,7 @@ from .plans import mart
 from .plans import network as net
 from .plans import quality as qa
 from .plans import refresh as rf
+from .plans import related
 from .runtime import checkpointed, input_tag, shared_root
 from .sources.stage import file_lines
 from .sources.store import TableStore
@@ -754,3 +755,9 @@ def literal_fact_page(spark: SparkSession, data_dir: str, first: int = 1, last:
     """One page of the fact of the literal model: its rows from ``first`` to
     ``last`` by ``rating_id``, computed without building the others."""
     return literal.fact_rows(literal.factorise(Sources(spark, data_dir).staging()), first, last)
+
+
+def related_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five films that share most people, then most genres, with each film."""
+    src = Sources(spark, data_dir)
+    return related.related_films(src.films, src.film_genres, [src.director_credits, src.cast_credits])
