@@ -88,6 +88,29 @@ def with_features(urls: DataFrame) -> DataFrame:
     )
 
 
+def _half(url: Column) -> Column:
+    """Which half of the urls, 0 or 1, ``url`` belongs to."""
+    return F.pmod(F.xxhash64(url), F.lit(2))
+
+
+def _suffix_counts(labelled: DataFrame) -> DataFrame:
+    """Distinct urls and blocked ones per host suffix, for either half of the
+    urls: suffix, urls0, blocked0, urls1, blocked1."""
+    url = labelled.groupBy("url", host_suffix(F.col("host")).alias("suffix")).agg(F.max("blocked").cast("double").alias("label"))
+    own = [F.when(_half(F.col("url")) == half, F.col("label")) for half in (0, 1)]
+    return url.groupBy("suffix").agg(
+        *[F.count(label).alias(f"urls{half}") for half, label in enumerate(own)],
+        *[F.coalesce(F.sum(label), F.lit(0.0)).alias(f"blocked{half}") for half, label in enumerate(own)],
+    )
+
+
+def _suffix_rates(counts: DataFrame, urls: Column, blocked: Column, block_share: float) -> DataFrame:
+    """The share of blocked urls per suffix, drawn towards ``block_share``
+    where few are known, and how many are known."""
+    rate = (blocked + 5 * block_share) / (urls + 5)
+    return counts.select("suffix", rate.alias("suffix_rate"), F.log1p(urls).alias("suffix_seen"))
+
+
 class UrlModel:
     """Boosted trees and suffix statistics fitted to labelled urls."""
 
@@ -106,26 +129,34 @@ class UrlModel:
         """Fit to ``labelled`` (url, host, path, blocked).  Suffix statistics
         count all its distinct urls; the trees are fitted to about
         ``sample_rows`` of them, chosen by hash.  With one class only, every
-        url gets that class; with none, ``allow``."""
-        label = F.max("blocked").cast("double").alias("label")
-        counted = labelled.groupBy("url", host_suffix(F.col("host")).alias("suffix")).agg(label).groupBy("suffix")
-        counts = stored(counted.agg(F.count("label").alias("urls"), F.sum("label").alias("blocked")), "suffixes")
-        rows, blocked = counts.agg(F.coalesce(F.sum("urls"), F.lit(0)), F.coalesce(F.sum("blocked"), F.lit(0.0))).first()
-        rate = blocked / rows if rows else 0.0
-        suffixes = counts.select(
-            "suffix",
-            ((F.col("blocked") + 5 * rate) / (F.col("urls") + 5)).alias("suffix_rate"),
-            F.log1p("urls").alias("suffix_seen"),
-        )
-        if not 0 < blocked < rows:
+        url gets that class; with none, ``allow``.  Urls whose label is null are
+        left out.
+
+        While the trees are fitted, a url's suffix statistic comes from the
+        half of the urls that it does not belong to.  It so never holds the
+        url's own label, and suffixes that are new to it occur as they will
+        among the urls to be judged.
+        """
+        labelled = labelled.where(F.col("blocked").isNotNull())
+        counts = stored(_suffix_counts(labelled), "suffixes")
+        urls, blocked = F.col("urls0") + F.col("urls1"), F.col("blocked0") + F.col("blocked1")
+        known, bad = counts.agg(F.coalesce(F.sum(urls), F.lit(0)), F.coalesce(F.sum(blocked), F.lit(0.0))).first()
+        rate = bad / known if known else 0.0
+        suffixes = _suffix_rates(counts, urls, blocked, rate)
+        if not 0 < bad < known:
             return cls(suffixes, rate)
-        chosen = F.pmod(F.xxhash64("url"), F.lit(1_000_003)) < sample_rows / rows * 1_000_003
-        urls = labelled.where(chosen).groupBy("url", "host", "path").agg(label)
-        sample = cls.vectors(with_features(urls), suffixes, rate).select("label", "features").coalesce(4).persist()
-        try:
-            return cls(suffixes, rate, GBTClassifier(maxIter=trees, maxDepth=depth, seed=7).fit(sample))
-        finally:
-            sample.unpersist()
+        chosen = F.pmod(F.xxhash64("url"), F.lit(1_000_003)) < sample_rows / known * 1_000_003
+        sample = with_features(labelled.where(chosen).groupBy("url", "host", "path").agg(F.max("blocked").cast("double").alias("label")))
+        halves = [
+            cls.vectors(
+                sample.where(_half(F.col("url")) == half),
+                _suffix_rates(counts, F.col(f"urls{1 - half}"), F.col(f"blocked{1 - half}"), rate),
+                rate,
+            )
+            for half in (0, 1)
+        ]
+        rows = stored(halves[0].unionByName(halves[1]).select("label", "features").coalesce(4), "labelled_urls")
+        return cls(suffixes, rate, GBTClassifier(maxIter=trees, maxDepth=depth, seed=7).fit(rows))
 
     def verdicts(self, urls: DataFrame) -> DataFrame:
         """``urls`` (url, host, path and further columns) with ``predicted``."""
