@@ -678,14 +678,18 @@ def scd0_date_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return rf.refresh_dates(mart.dim_date(src.films), delivered["films"])
 
 
+def mart_before_changes(store: TableStore, staging: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The five dimensions and the unnumbered fact rows (``fact_rows``), written
+    to ``store``: what later changes start from."""
+    built = {name: store.write(name, df) for name, df in mart.build_dimensions(staging).items()}
+    return built | {"fact_rows": store.write("fact_rows", mart.build_fact_rows(staging, built["dim_genres"]))}
+
+
 def refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What applying the delivery changes in the mart: per table, rows
     before and after, rows added and removed."""
-    src = Sources(spark, data_dir)
-    staging = src.staging()
-    store = mart_store(spark, data_dir, "film_mart_changes")
-    write_mart(spark, store, staging)
-    built = {name: store.read(name) for name in mart.MART_TABLES}
+    staging = Sources(spark, data_dir).staging()
+    built = mart_before_changes(mart_store(spark, data_dir, "film_mart_changes"), staging)
     delivered = delivered_tables(spark, data_dir, materialize=True)
     after_store = mart_store(spark, data_dir, "film_mart_changes_after")
     refreshed = rf.refreshed_mart(staging, built, delivered, after_store.write)
@@ -694,13 +698,12 @@ def refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_film_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the mart, apply the delivery, publish the refreshed tables and
-    report their row counts."""
-    src = Sources(spark, data_dir)
-    staging = src.staging()
-    store = mart_store(spark, data_dir, "film_mart_refresh")
-    write_mart(spark, store, staging)
-    built = {name: store.read(name) for name in mart.MART_TABLES}
+    report their row counts.  The mart before the delivery has a store of its
+    own, so published tables are only ever replaced by refreshed ones."""
+    staging = Sources(spark, data_dir).staging()
+    built = mart_before_changes(mart_store(spark, data_dir, "film_mart_before_refresh"), staging)
     delivered = delivered_tables(spark, data_dir, materialize=True)
+    store = mart_store(spark, data_dir, "film_mart_refresh")
     written = rf.refreshed_mart(staging, built, delivered, store.swap)
     return _counts(spark, {name: written[name] for name in mart.MART_TABLES})
 

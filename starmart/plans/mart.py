@@ -24,6 +24,10 @@ FILM_COLUMNS = [
     "title", "year", "date_published", "duration", "country",
     "worldwide_gross_income", "languages", "production_company",
 ]
+FACT_COLUMNS = [
+    "rating", "dim_genres_genre_id", "dim_movies_movie_id", "dim_date_date_id",
+    "dim_directors_director_id", "dim_roles_role_id",
+]
 
 
 def dim_movies(films: DataFrame) -> DataFrame:
@@ -99,61 +103,56 @@ def _known_keys(links: DataFrame, people: DataFrame) -> DataFrame:
     )
 
 
-def fact_ratings(
+def fact_rows(
     films: DataFrame,
     people: DataFrame,
     film_genres: DataFrame,
     film_ratings: DataFrame,
     director_credits: DataFrame,
     cast_credits: DataFrame,
-    genres: DataFrame | None = None,
+    genres: DataFrame,
     rows_per_task: int = 1_000_000,
 ) -> DataFrame:
-    """Conformed rating fact.
+    """Rows of the conformed rating fact with their film's id (``film_id``),
+    before they are numbered.
 
     Per rating row of film f: every (movie key, release date) of f's film
     rows, every genre id of f, every director key and every cast key of f
-    (one null for a missing side; unknown people give a null key).  One row
-    per distinct combination, numbered 1..N by film, genre id, director key,
-    role key, date and rating, ascending with nulls last.
+    (one null for a missing side; unknown people give a null key).  Each
+    distinct combination once.
 
     Every side is reduced to distinct (film, value) pairs first.  A film whose
     sides together give more than ``rows_per_task`` rows is spread over
     several tasks (see :mod:`starmart.operators.grid`).
     """
-    genres = genres if genres is not None else dim_genres(film_genres)
-    ratings = film_ratings.select(F.col("movie_id").alias("f"), F.col("avg_rating").alias("rating")).distinct()
+    ratings = film_ratings.select(
+        F.col("movie_id").alias("film_id"), F.col("avg_rating").cast("decimal(3,1)").alias("rating")
+    ).distinct()
     movies = films.select(
-        F.col("id").alias("f"),
+        F.col("id").alias("film_id"),
         F.col("id").alias("dim_movies_movie_id"),
         F.col("date_published").alias("dim_date_date_id"),
     ).distinct()
     film_genre_ids = (
-        film_genres.select(F.col("movie_id").alias("f"), "genre").distinct()
+        film_genres.select(F.col("movie_id").alias("film_id"), "genre").distinct()
         .join(genres, "genre", "inner")
-        .select("f", F.col("genre_id").alias("dim_genres_genre_id"))
+        .select("film_id", F.col("genre_id").alias("dim_genres_genre_id"))
     )
     directors = _known_keys(director_credits, people).select(
-        F.col("movie_id").alias("f"), F.col("person_key").alias("dim_directors_director_id")
+        F.col("movie_id").alias("film_id"), F.col("person_key").alias("dim_directors_director_id")
     )
     cast = _known_keys(cast_credits, people).select(
-        F.col("movie_id").alias("f"), F.col("person_key").alias("dim_roles_role_id")
-    )
-    expanded = combinations([ratings, movies, film_genre_ids, directors, cast], "f", rows_per_task)
-    numbered = gap_free_key(
-        expanded,
-        ["f", "dim_genres_genre_id", "dim_directors_director_id", "dim_roles_role_id", "dim_date_date_id", "rating"],
-        "rating_id",
-    )
-    return numbered.select(
-        "rating_id",
-        F.col("rating").cast("decimal(3,1)").alias("rating"),
-        "dim_genres_genre_id",
-        "dim_movies_movie_id",
-        "dim_date_date_id",
-        "dim_directors_director_id",
-        "dim_roles_role_id",
+        F.col("movie_id").alias("film_id"), F.col("person_key").alias("dim_roles_role_id")
     )
+    rows = combinations([ratings, movies, film_genre_ids, directors, cast], "film_id", rows_per_task)
+    return rows.select("film_id", *FACT_COLUMNS)
+
+
+def numbered_fact(rows: DataFrame) -> DataFrame:
+    """The rating fact from its :func:`fact_rows`, numbered 1..N by film, genre
+    id, director key, role key, date and rating, ascending with nulls last."""
+    order = ["film_id", "dim_genres_genre_id", "dim_directors_director_id", "dim_roles_role_id", "dim_date_date_id", "rating"]
+    return gap_free_key(rows, order, "rating_id").select("rating_id", *FACT_COLUMNS)
 
 
 def build_dimensions(staging: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -167,13 +166,19 @@ def build_dimensions(staging: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def build_fact(staging: dict[str, DataFrame], genres: DataFrame | None = None, rows_per_task: int = 1_000_000) -> DataFrame:
-    return fact_ratings(
+def build_fact_rows(staging: dict[str, DataFrame], genres: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
+    return fact_rows(
         staging["films"], staging["people"], staging["film_genres"], staging["film_ratings"],
         staging["director_credits"], staging["cast_credits"], genres, rows_per_task,
     )
 
 
+def build_fact(staging: dict[str, DataFrame], genres: DataFrame | None = None, rows_per_task: int = 1_000_000) -> DataFrame:
+    """The numbered rating fact from the six staging tables."""
+    genres = genres if genres is not None else dim_genres(staging["film_genres"])
+    return numbered_fact(build_fact_rows(staging, genres, rows_per_task))
+
+
 MART_TABLES = ("dim_movies", "dim_directors", "dim_genres", "dim_roles", "dim_date", "fact_ratings")
 
 

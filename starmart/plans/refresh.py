@@ -3,7 +3,8 @@
 Films, genres and release dates are type 0 (only added), people are type 1
 (overwritten, no history).  Rating, genre and credit rows of the delivery
 are added to the staging rows, and the dimensions that depend on people and
-credits, and the fact, are rebuilt from the refreshed inputs.
+credits are rebuilt from the refreshed inputs.  In the fact, only the films that
+the delivery touches are joined again.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators.scd import assert_unique_key, extend_lookup, scd0, scd1
 from . import mart
+from .upkeep import touched_films, updated_rows
 
 FILM_KEY = ["movie_id"]
 PERSON_KEY = ["id"]
@@ -53,7 +55,8 @@ def refreshed_mart(
     delivered: dict[str, DataFrame],
     publish: Callable[[str, DataFrame], DataFrame],
 ) -> dict[str, DataFrame]:
-    """Apply ``delivered`` staging rows to a mart ``built`` from ``staging``.
+    """Apply ``delivered`` staging rows to a mart ``built`` from ``staging``:
+    its film, genre and date dimensions and its unnumbered ``fact_rows``.
 
     ``publish(name, df)`` stores a refreshed table and returns it read
     back; the tables that depend on it are built from the stored version,
@@ -73,13 +76,14 @@ def refreshed_mart(
         "director_credits": staging["director_credits"].unionByName(delivered["director_credits"]),
         "cast_credits": staging["cast_credits"].unionByName(delivered["cast_credits"]),
     }
+    fact = updated_rows(built["fact_rows"], touched_films(staging, delivered), inputs, genres)
     return {
         "dim_movies": movies,
         "dim_directors": publish("dim_directors", mart.dim_directors(people, inputs["director_credits"])),
         "dim_genres": genres,
         "dim_roles": publish("dim_roles", mart.dim_roles(people, inputs["cast_credits"])),
         "dim_date": dates,
-        "fact_ratings": publish("fact_ratings", mart.build_fact(inputs, genres)),
+        "fact_ratings": publish("fact_ratings", mart.numbered_fact(fact)),
     }
 
 
@@ -105,12 +109,13 @@ def table_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 def mart_changes(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
     """Per mart table: rows before and after a refresh, rows added and rows
     removed.  The fact is compared without its ``rating_id``, which every
-    rebuild renumbers."""
+    refresh renumbers, so ``before`` may hold its unnumbered ``fact_rows``."""
     parts = []
     for name in mart.MART_TABLES:
-        b, a = before[name], after[name]
         if name == "fact_ratings":
-            b, a = b.drop("rating_id"), a.drop("rating_id")
+            b, a = before["fact_rows"].select(mart.FACT_COLUMNS), after[name].select(mart.FACT_COLUMNS)
+        else:
+            b, a = before[name], after[name]
         parts.append(table_changes(b, a).select(F.lit(name).alias("table_name"), "*"))
     out = parts[0]
     for p in parts[1:]:

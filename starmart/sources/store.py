@@ -4,9 +4,14 @@ Tables are Parquet folders under one root, registered in a Spark database as
 external tables so that SQL users can query them by name.  Overwriting a
 folder replaces the outputs of an earlier or interrupted run, so a rerun
 gives the same tables.  A refreshed table is written to the slot that is not
-currently published and then published by repointing the catalog entry
-(blue/green), so readers never see a half-written table and the refresh can
-read the current version while writing the next.
+currently published and then published (blue/green), so readers never see a
+half-written table and the refresh can read the current version while writing
+the next.
+
+Which slot is published is recorded beside the tables: the newest of the empty
+files in ``_published/<table>``, named ``<number>.<slot>``, says so.  Every
+session therefore sees the same version, whatever its catalog holds, and of two
+refreshes at the same time the later one fails instead of replacing the other.
 """
 
 from __future__ import annotations
@@ -59,6 +64,8 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(location)
+        if self.location(name) != location:
+            self._publish(name, "")
         self._register(name, location)
         return self.read(name, location)
 
@@ -80,23 +87,32 @@ class TableStore:
     def read(self, name: str, location: str | None = None) -> DataFrame:
         return self.spark.read.parquet(location or self.location(name))
 
+    def _publications(self, name: str) -> tuple:
+        """The file system, the folder of ``name``'s publications and the
+        newest one as (number, slot); (0, "") if there is none."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_published/{name}")
+        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        found = [status.getPath().getName().split(".") for status in files.listStatus(path)] if files.exists(path) else []
+        return files, path, max(((int(number), slot) for number, slot in found), default=(0, ""))
+
+    def _publish(self, name: str, slot: str) -> None:
+        files, folder, (number, _) = self._publications(name)
+        entry = self.spark._jvm.org.apache.hadoop.fs.Path(folder, f"{number + 1:08d}.{slot}")
+        files.create(entry, False).close()
+
     def location(self, name: str) -> str:
-        """Published location of ``name`` (its catalog entry if registered)."""
-        if self.spark.catalog.tableExists(f"{self.database}.{name}"):
-            rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").where("col_name = 'Location'").collect()
-            if rows:
-                return rows[0]["data_type"]
-        return self.path(name)
+        """Published location of ``name``."""
+        return self.path(name, self._publications(name)[2][1])
 
     def swap(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` to the unpublished slot of ``name``, then publish it.
 
         ``df`` may read the currently published version of ``name``.
         """
-        current = self.location(name) if self.spark.catalog.tableExists(f"{self.database}.{name}") else ""
-        slot = "b" if current.rstrip("/").endswith("__slot_a") else "a"
+        slot = "b" if self._publications(name)[2][1] == "a" else "a"
         location = self.path(name, slot)
         df.write.mode("overwrite").format("parquet").save(location)
+        self._publish(name, slot)
         self._register(name, location)
         return self.read(name, location)
 

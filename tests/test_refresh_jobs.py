@@ -77,3 +77,51 @@ def test_refresh_changes_agree_with_refresh(spark, sf_mid):
         assert row["rows_after"] - row["rows_before"] == row["added"] - row["removed"]
     # films and dates are only ever added
     assert changes["dim_movies"]["removed"] == 0 and changes["dim_date"]["removed"] == 0
+
+
+def test_refreshed_mart_in_plain_python(spark, sf_small):
+    files = _delivery(sf_small)
+    new = lambda name: set(expected(files, name)[0])
+    films, people = set(_rows(sf_small, "films")), set(_rows(sf_small, "people"))
+    film_ids, delivered_people = {r[0] for r in films}, new("names.csv")
+    # a delivered release date is new even where its film is not
+    dates = {r[3] for r in films | new("movie.csv")} - {None}
+    films |= {r for r in new("movie.csv") if r[0] not in film_ids}
+    replaced = {r[0] for r in delivered_people}
+    people = {r for r in people if r[0] not in replaced} | delivered_people
+    genres = set(_rows(sf_small, "film_genres")) | new("genre.csv")
+    ratings = set(_rows(sf_small, "film_ratings")) | new("ratings.csv")
+    directors = set(_rows(sf_small, "director_credits")) | new("director_mapping.csv")
+    cast = set(_rows(sf_small, "cast_credits")) | new("role_mapping.csv")
+
+    known = {r[0] for r in people}
+    sides: dict[str, list[set]] = {r[0]: [set() for _ in range(5)] for r in ratings}
+    named = lambda person: person if person in known else None
+    for side, rows in enumerate((
+        [(r[0], r[1]) for r in ratings],
+        [(r[0], r[3]) for r in films],
+        genres,
+        [(r[0], named(r[1])) for r in directors],
+        [(r[0], named(r[1])) for r in cast],
+    )):
+        for film, value in rows:
+            if film in sides:
+                sides[film][side].add(value)
+    fact = 0
+    for own in sides.values():
+        combinations = 1
+        for side in own:
+            combinations *= max(len(side), 1)
+        fact += combinations
+    credited = {r[1] for r in directors}
+    roles = {(r[1], r[2]) for r in cast}
+    attributes = Counter(r[0] for r in {r[:4] for r in people})
+    want = {
+        "dim_movies": len(films),
+        "dim_directors": len({r[:4] for r in people if r[0] in credited}),
+        "dim_genres": len({r[1] for r in genres}),
+        "dim_roles": sum(attributes[person] for person, _ in roles),
+        "dim_date": len(dates),
+        "fact_ratings": fact,
+    }
+    assert {r["table_name"]: r["row_count"] for r in jobs.refresh_film_mart(spark, sf_small).collect()} == want
