@@ -19,6 +19,7 @@ from .plans import analytics as an
 from .plans import dashboard as dash
 from .plans import estimates as est
 from .plans import feed as fd
+from .plans import incremental
 from .plans import insights as ins
 from .plans import literal
 from .plans import loads as ld
@@ -612,6 +613,13 @@ def load_delivery_folder(spark: SparkSession, folder: str, strict: bool = False)
     return ld.typed_fields(accepted)
 
 
+def load_new_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the files below ``folder`` that are new or have changed since the
+    last load, and return the ledger of all loaded files."""
+    store = mart_store(spark, folder, "delivery_ledger")
+    return incremental.load_new_files(store, folder).select("file_name", "bytes", "sha256", "accepted")
+
+
 def mart_from_csv_folder(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Load every CSV file below ``folder``, build the five dimensions and
     the rating fact from the accepted records alone, then drop the staging

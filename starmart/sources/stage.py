@@ -18,17 +18,21 @@ from pyspark.sql import functions as F
 from ..runtime import checkpointed
 
 
-def file_lines(spark: SparkSession, folder: str, pattern: str = "*.csv", name_parts: int = 2) -> DataFrame:
+def file_lines(
+    spark: SparkSession, folder: str, pattern: str = "*.csv", name_parts: int = 2, urls: list[str] | None = None
+) -> DataFrame:
     """(file_name, line_no, line) for every line of the files matching
     ``pattern`` under ``folder`` (searched recursively).  ``file_name`` is
     the last ``name_parts`` components of the file path, e.g.
     ``delivery_007/movie.csv``; ``line_no`` starts at 1 in every file.  Lines
-    end with a line feed; a carriage return is part of its line."""
+    end with a line feed; a carriage return is part of its line.  With
+    ``urls``, only these files are read."""
     raw = (
         spark.read.option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", "true")
         .option("lineSep", "\n")
         .text(folder)
+        .where(F.lit(True) if urls is None else F.col("_metadata.file_path").isin(urls))
         .select(
             F.substring_index(F.col("_metadata.file_path"), "/", -name_parts).alias("file_name"),
             F.col("_metadata.file_block_start").alias("_block"),

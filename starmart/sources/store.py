@@ -100,6 +100,10 @@ class TableStore:
         entry = self.spark._jvm.org.apache.hadoop.fs.Path(folder, f"{number + 1:08d}.{slot}")
         files.create(entry, False).close()
 
+    def is_published(self, name: str) -> bool:
+        """Whether :meth:`swap` ever published a version of ``name``."""
+        return self._publications(name)[2][0] > 0
+
     def location(self, name: str) -> str:
         """Published location of ``name``."""
         return self.path(name, self._publications(name)[2][1])
