@@ -67,6 +67,6 @@ def currency_prefix(gross) -> Column:
     return (
         F.when(g.isNull() | (g == "") | (g == "NULL"), F.lit(None).cast("string"))
         .when(g.rlike(r"^\$[0-9]"), F.lit("$"))
-        .when(head.rlike(r"^[A-Za-z$]+$"), head)
+        .when(head.rlike(r"^[\p{L}$]+\z"), head)
         .otherwise(F.lit("other"))
     )

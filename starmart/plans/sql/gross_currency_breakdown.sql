@@ -16,7 +16,7 @@ FROM (
   SELECT status,
          CASE WHEN worldwide_gross_income IS NULL OR worldwide_gross_income = '' OR worldwide_gross_income = 'NULL' THEN NULL
               WHEN regexp_matches(worldwide_gross_income, '^\$[0-9]') THEN '$'
-              WHEN regexp_full_match(split_part(worldwide_gross_income, ' ', 1), '[A-Za-z$]+') THEN split_part(worldwide_gross_income, ' ', 1)
+              WHEN regexp_full_match(split_part(worldwide_gross_income, ' ', 1), '[\p{L}$]+') THEN split_part(worldwide_gross_income, ' ', 1)
               ELSE 'other' END AS currency
   FROM u)
 GROUP BY currency
