@@ -7,7 +7,7 @@ once.  That state holds one id per snapshot, so long-running feeds should use
 the RocksDB state store, which keeps it on disk.
 
 Results are kept in versioned Parquet tables: every micro-batch upserts the
-rows its stateful operator changed and writes the merged table as version
+rows it changed and writes the merged table as version
 ``batch_id``.  A micro-batch that is replayed after a failure rewrites the
 same version from the same inputs, and the checkpoint records which input
 files and state versions were committed, so a restart neither loses nor
@@ -16,14 +16,12 @@ double-applies a batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.dates import utc_day, whole_seconds_between
 from ..sources.tables import RATING_UPDATES
@@ -159,10 +157,6 @@ def arrival_lateness(stream: DataFrame) -> DataFrame:
     )
 
 
-BURST_STATE = "starts array<bigint>, ends array<bigint>, counts array<bigint>"
-BURST_OUTPUT = "movie_id string, burst_start timestamp, burst_end timestamp, snapshots bigint"
-
-
 def merge_bursts(starts: np.ndarray, ends: np.ndarray, counts: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Merge intervals (start, end, count) whose gap to everything before
     them is at most ``gap``; vectorised over the sorted intervals."""
@@ -177,61 +171,71 @@ def merge_bursts(starts: np.ndarray, ends: np.ndarray, counts: np.ndarray, gap:
     return starts[idx], np.maximum.reduceat(ends, idx), np.add.reduceat(counts, idx)
 
 
-def _micros(ts: pd.Series) -> np.ndarray:
-    naive = pd.to_datetime(ts, utc=True).dt.tz_localize(None)
-    return naive.astype("datetime64[us]").astype("int64").to_numpy()
+def merged_bursts(bursts: DataFrame, gap_micros: int = SIX_HOURS_MICROS) -> DataFrame:
+    """Per film, join bursts that lie at most ``gap_micros`` apart: what
+    :func:`merge_bursts` does to the arrays of one film.
+
+    Bursts that start in the same gap-long stretch of time always belong
+    together, so these are added up first, before films are brought
+    together.  What is left of a film is at most one row per stretch of its
+    active time span, whatever the number of its snapshots.
+    """
+    sums = [F.min("burst_start").alias("burst_start"), F.max("burst_end").alias("burst_end"), F.sum("snapshots").alias("snapshots")]
+    start = F.unix_micros("burst_start")
+    stretches = bursts.groupBy("movie_id", (start - F.pmod(start, F.lit(gap_micros))).alias("_stretch")).agg(*sums)
+    order = Window.partitionBy("movie_id").orderBy("burst_start")
+    reach = F.unix_micros(F.max("burst_end").over(order.rowsBetween(Window.unboundedPreceding, -1)))
+    opens = F.when(start - reach <= gap_micros, 0).otherwise(1)
+    numbered = stretches.withColumn("_opens", opens).withColumn(
+        "_burst", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    return numbered.groupBy("movie_id", "_burst").agg(*sums).drop("_burst")
 
 
-def _burst_updater(gap: int):
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        points = [_micros(b["updated_at"]) for b in batches]
-        micros = np.concatenate(points) if points else np.array([], dtype="int64")
-        if state.exists:
-            s, e, c = state.get
-            starts = np.concatenate([np.asarray(s, dtype="int64"), micros])
-            ends = np.concatenate([np.asarray(e, dtype="int64"), micros])
-            counts = np.concatenate([np.asarray(c, dtype="int64"), np.ones(len(micros), dtype="int64")])
-        else:
-            starts, ends, counts = micros, micros.copy(), np.ones(len(micros), dtype="int64")
-        starts, ends, counts = merge_bursts(starts, ends, counts, gap)
-        state.update((starts.tolist(), ends.tolist(), counts.tolist()))
-        yield pd.DataFrame({
-            "movie_id": [key[0]] * len(starts),
-            "burst_start": pd.to_datetime(starts, unit="us", utc=True),
-            "burst_end": pd.to_datetime(ends, unit="us", utc=True),
-            "snapshots": counts,
-        })
-
-    return update
-
-
-def film_bursts(stream: DataFrame, gap_micros: int = SIX_HOURS_MICROS) -> DataFrame:
-    """Per film, its activity bursts so far (a gap above ``gap_micros``
-    starts a new burst).  The state of a film is its list of bursts, at
-    most one per gap-length of its active time span, so it stays bounded
-    whatever the number of snapshots; a late row extends or joins the
-    bursts it falls between."""
-    return deduplicated(stream).select("movie_id", "updated_at").groupBy("movie_id").applyInPandasWithState(
-        _burst_updater(gap_micros), BURST_OUTPUT, BURST_STATE, "update", GroupStateTimeout.NoTimeout
+def single_bursts(stream: DataFrame) -> DataFrame:
+    """Every snapshot once, as a burst of its own."""
+    return deduplicated(stream).select(
+        "movie_id", F.col("updated_at").alias("burst_start"), F.col("updated_at").alias("burst_end"), F.lit(1).cast("long").alias("snapshots")
     )
 
 
-STREAM_JOBS: dict[str, tuple[Callable[[DataFrame], DataFrame], list[str], list[str]]] = {
-    "latest_ratings": (latest_ratings, ["movie_id"], ["movie_id", *SNAPSHOT_FIELDS]),
-    "daily_activity": (daily_activity, ["movie_id", "day"], ["movie_id", "day", "snapshots", "max_votes", "min_rating", "max_rating"]),
-    "arrival_lateness": (arrival_lateness, ["day"], ["day", "arrived", "late", "max_delay_seconds"]),
-    # a touched film's bursts are replaced as a whole: bursts may merge
-    "film_bursts": (film_bursts, ["movie_id"], ["movie_id", "burst_start", "burst_end", "snapshots"]),
+def burst_sink(table: VersionedTable, columns: Sequence[str]) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function: the bursts of a micro-batch extend and join
+    those in ``table``, which holds all that later rows need to know about
+    earlier ones; the merged table becomes version ``batch_id``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        bursts = batch.select(*columns)
+        previous = table.latest_version(below=batch_id)
+        if previous is not None:
+            bursts = bursts.unionByName(table.read(previous).select(*columns))
+        table.publish(merged_bursts(bursts).select(*columns), batch_id)
+
+    return write
+
+
+Sink = Callable[[VersionedTable, Sequence[str]], Callable[[DataFrame, int], None]]
+
+
+def _upsert(*key: str) -> Sink:
+    return lambda table, columns: upsert_sink(table, key, columns)
+
+
+STREAM_JOBS: dict[str, tuple[Callable[[DataFrame], DataFrame], Sink, list[str]]] = {
+    "latest_ratings": (latest_ratings, _upsert("movie_id"), ["movie_id", *SNAPSHOT_FIELDS]),
+    "daily_activity": (daily_activity, _upsert("movie_id", "day"), ["movie_id", "day", "snapshots", "max_votes", "min_rating", "max_rating"]),
+    "arrival_lateness": (arrival_lateness, _upsert("day"), ["day", "arrived", "late", "max_delay_seconds"]),
+    "film_bursts": (single_bursts, burst_sink, ["movie_id", "burst_start", "burst_end", "snapshots"]),
 }
 
 
 def run_stream_job(stream: DataFrame, name: str, table_root: str, checkpoint: str) -> DataFrame:
     """Run one of :data:`STREAM_JOBS` over everything available in
     ``stream`` and return its current result table."""
-    build, key, columns = STREAM_JOBS[name]
+    build, sink, columns = STREAM_JOBS[name]
     spark = stream.sparkSession
     table = VersionedTable(spark, table_root)
-    run_to_completion(build(stream), upsert_sink(table, key, columns), checkpoint)
+    run_to_completion(build(stream), sink(table, columns), checkpoint)
     result = table.read()
     if result is None:
         return spark.createDataFrame([], build(stream).select(*columns).schema)

@@ -86,3 +86,23 @@ def test_merge_bursts_joins_across_late_point():
     # a late point at 5h links both bursts (gaps of 4h and 5h)
     s2, e2, c2 = sf.merge_bursts(np.append(s, 5 * h), np.append(e, 5 * h), np.append(c, 1), 6 * h)
     assert s2.tolist() == [0] and e2.tolist() == [11 * h] and c2.tolist() == [6]
+
+
+def test_bursts_of_all_films_are_merged_in_one_plan(spark):
+    import numpy as np
+
+    # made-up bursts of three films: some overlap, touch exactly or lie one microsecond too far apart
+    rng, gap = random.Random(4), 1000
+    rows = [(film, start, start + rng.choice([0, 0, 700, 5000]), rng.randint(1, 3)) for film in "abc" for start in rng.sample(range(200_000), 90)]
+    rows += [("d", 0, 10, 1), ("d", 1010, 1010, 1), ("d", 2011, 2011, 1), (None, 5, 5, 1), (None, 6, 6, 1)]
+    table = spark.createDataFrame(rows, "movie_id string, s long, e long, snapshots long").selectExpr(
+        "movie_id", "timestamp_micros(s) burst_start", "timestamp_micros(e) burst_end", "snapshots"
+    )
+    merged = sf.merged_bursts(table, gap)
+    got = merged.selectExpr("movie_id", "unix_micros(burst_start)", "unix_micros(burst_end)", "snapshots").collect()
+    want = []
+    for film in ["a", "b", "c", "d", None]:
+        columns = [np.array(c, dtype="int64") for c in zip(*[r[1:] for r in rows if r[0] == film])]
+        want += [(film, *map(int, burst)) for burst in zip(*sf.merge_bursts(*columns, gap))]
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+    assert "Pandas" not in merged._jdf.queryExecution().toString()
