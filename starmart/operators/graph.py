@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..runtime import checkpointed
-from .skew import SALT, hot_keys, salt_big_side, salt_small_side
+from .skew import SALT, hot_keys, salt_big_side, salt_small_side, salted_join
 
 
 def _fingerprint(edges: DataFrame) -> tuple[int, int]:
@@ -43,23 +43,23 @@ def _normalise(edges: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, rows_per_task: int) -> DataFrame:
+    """Links every node's larger neighbours to its smallest neighbour, or to
+    itself if that is smaller.  In a large component most nodes come to be
+    neighbours of one, so its edges are spread over several tasks."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    low = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("m", "a"))
-    linked = both.join(low, "a").where(F.col("b") > F.col("a"))
-    return _normalise(linked.select(F.col("b").alias("a"), F.col("m").alias("b")))
+    low = both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("b"), F.least("m", "a").alias("m"))
+    return _normalise(salted_join(low, edges, "b", rows_per_task).select("a", F.col("m").alias("b")))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, rows_per_task: int) -> DataFrame:
+    """Links every node and its smaller neighbours to the smallest of them."""
     low = edges.groupBy("a").agg(F.min("b").alias("m"))
-    linked = edges.join(low, "a")
-    moved = linked.select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
-        linked.select(F.col("a"), F.col("m").alias("b"))
-    )
-    return _normalise(moved)
+    linked = salted_join(low, edges, "a", rows_per_task)
+    return _normalise(linked.select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b")))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``edges`` has columns ``a`` and ``b`` (any comparable type).  Returns
@@ -68,7 +68,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     current = checkpointed(_normalise(edges))
     mark = _fingerprint(current)
     while True:
-        nxt = checkpointed(_small_star(_large_star(current)))
+        nxt = checkpointed(_small_star(_large_star(current, rows_per_task), rows_per_task))
         new_mark = _fingerprint(nxt)
         current = nxt
         if new_mark == mark:

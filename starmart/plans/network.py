@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.graph import bfs_levels, connected_components, pagerank
+from ..operators.skew import salted_join
+from ..runtime import checkpointed
 
-# node labels: person nodes sort before film nodes, so the smallest label of
-# a component is its smallest person id
+# node labels
 _PERSON = "1"
 _FILM = "2"
 
@@ -34,15 +35,26 @@ def _labelled_edges(links: DataFrame) -> DataFrame:
     )
 
 
+def _numbered(links: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``links`` as edges between numbers, which take less room than ids in
+    every later step, and the numbers: edges (a: person, b: film), people
+    (person_id, a) and films (movie_id, b).  People have even numbers."""
+    links = checkpointed(links)
+    number = F.monotonically_increasing_id() * 2
+    people = checkpointed(links.select("person_id").distinct().withColumn("a", number))
+    films = checkpointed(links.select("movie_id").distinct().withColumn("b", number + 1))
+    return checkpointed(links.join(people, "person_id").join(films, "movie_id").select("a", "b")), people, films
+
+
 def collaboration_components(director_credits: DataFrame, cast_credits: DataFrame) -> DataFrame:
     """Per person id: the smallest person id of its connected component and
     the number of people in it."""
-    labels = connected_components(_labelled_edges(credit_links(director_credits, cast_credits)))
-    people = labels.where(F.col("node").startswith(_PERSON)).select(
-        F.expr("substring(node, 2)").alias("person_id"), F.expr("substring(root, 2)").alias("component_id")
-    )
-    sizes = people.groupBy("component_id").agg(F.count(F.lit(1)).alias("size"))
-    return people.join(sizes, "component_id").select("person_id", "component_id", "size")
+    edges, people, _ = _numbered(credit_links(director_credits, cast_credits))
+    labels = connected_components(edges).withColumnRenamed("node", "a")
+    members = checkpointed(people.join(labels, "a").select("person_id", "root"))
+    groups = members.groupBy("root").agg(F.min("person_id").alias("component_id"), F.count(F.lit(1)).alias("size"))
+    # one group may hold nearly everybody
+    return salted_join(groups, members, "root").select("person_id", "component_id", "size")
 
 
 def most_prolific_director(director_credits: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict, deque
 
+from starmart.operators import graph
 from starmart.plans import network as net
 from starmart.sources.tables import Sources
 
@@ -78,3 +79,10 @@ def test_pagerank_matches_power_iteration(spark, sf_small):
     assert abs(sum(got.values()) - 1.0) < 1e-6
     for v, want in r.items():
         assert abs(got[v] - want) <= 1e-4 * want
+
+
+def test_components_spread_a_node_with_many_edges(spark):
+    edges = [(0, n) for n in range(1, 200)] + [(n, n + 1) for n in range(300, 320)] + [(320, 900), (5, 5)]
+    table = spark.createDataFrame(edges, "a long, b long")
+    got = {r["node"]: r["root"] for r in graph.connected_components(table, rows_per_task=10).collect()}
+    assert got == {n: 0 for n in range(200)} | {n: 300 for n in [*range(300, 321), 900]}
