@@ -22,20 +22,29 @@ def _common(a: str, b: str):
 
 
 def related_films(
-    films: DataFrame, film_genres: DataFrame, credits: list[DataFrame], k: int = 5, busy: int = 1000
+    films: DataFrame,
+    film_genres: DataFrame,
+    credits: list[DataFrame],
+    k: int = 5,
+    busy: int = 1000,
+    pairs_per_task: int = 500_000,
 ) -> DataFrame:
     """For each film the ``k`` others that share most people with it, then most
     genres, then by id: movie_id, rank, related_id, shared_people and
     shared_genres.  ``credits`` link films to people (movie_id, name_id);
     someone linked twice counts once.  People with more than ``busy`` films are
-    compared by classes.
+    compared by classes.  The more pairs of films there are to compare, the more
+    tasks share them, each about ``pairs_per_task``.
     """
     ids = films.select(F.col("id").alias("movie_id")).distinct()
     linked = credits[0].select("movie_id", "name_id")
     for more in credits[1:]:
         linked = linked.unionByName(more.select("movie_id", "name_id"))
     linked = checkpointed(linked.distinct().join(ids, "movie_id", "left_semi"))
-    crowded = checkpointed(linked.groupBy("name_id").count().where(F.col("count") > busy).select("name_id"))
+    counts = checkpointed(linked.groupBy("name_id").count())
+    crowded = checkpointed(counts.where(F.col("count") > busy).select("name_id"))
+    compared = counts.where(F.col("count") <= busy).agg(F.sum(F.col("count") * F.col("count"))).first()[0] or 0
+    tasks = max(int(films.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-compared // pairs_per_task))
     nobody = F.array().cast("array<string>")
     known = linked.join(crowded, "name_id").groupBy("movie_id").agg(F.array_sort(F.collect_set("name_id")).alias("people"))
     genres = film_genres.groupBy("movie_id").agg(F.array_sort(F.collect_set("genre")).alias("genres"))
@@ -47,10 +56,12 @@ def related_films(
     other = traits.withColumnRenamed("movie_id", "related_id")
     closeness = [F.desc("shared_people"), F.desc("shared_genres"), F.asc("related_id")]
 
-    others = linked.join(crowded, "name_id", "left_anti")
+    others = linked.join(crowded, "name_id", "left_anti").repartition(tasks, "name_id")
     pairs = others.join(others.withColumnRenamed("movie_id", "related_id"), "name_id").where(F.col("movie_id") != F.col("related_id"))
-    shared = pairs.groupBy("movie_id", "related_id").agg(F.count(F.lit(1)).alias("shared"))
-    direct = shared.join(one, "movie_id").join(other, "related_id").select(
+    shared = pairs.select("movie_id", "related_id").repartition(tasks, "related_id").groupBy("movie_id", "related_id").agg(
+        F.count(F.lit(1)).alias("shared")
+    )
+    direct = shared.join(other, "related_id").repartition(tasks, "movie_id").join(one, "movie_id").select(
         "movie_id", "related_id", (F.col("shared") + _common("own_people", "people")).alias("shared_people"),
         _common("own_genres", "genres").alias("shared_genres"),
     )
@@ -70,7 +81,7 @@ def related_films(
 
     both = direct.unionByName(through_busy.select(*direct.columns))
     # films that share other people as well are counted in full by ``direct``
-    whole = both.groupBy("movie_id", "related_id").agg(
+    whole = both.repartition(tasks, "movie_id").groupBy("movie_id", "related_id").agg(
         F.max("shared_people").alias("shared_people"), F.max("shared_genres").alias("shared_genres")
     )
     return top_k_per_group(whole, ["movie_id"], k, closeness).select("movie_id", "rank", "related_id", "shared_people", "shared_genres")

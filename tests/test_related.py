@@ -26,3 +26,14 @@ def test_closest_films_equal_those_of_all_pairs(spark, busy):
     links = table(credits, "movie_id string, name_id string")
     got = related_films(table([(f,) for f in films] * 2, "id string"), table(genres, "movie_id string, genre string"), [links, links], busy=busy)
     assert sorted(map(tuple, got.collect())) == expected
+
+
+def test_more_pairs_are_shared_by_more_tasks(spark):
+    films = [f"m{i:02d}" for i in range(40)]
+    links = spark.createDataFrame([(f, "p") for f in films], "movie_id string, name_id string")
+    genres = spark.createDataFrame([], "movie_id string, genre string")
+    ids = spark.createDataFrame([(f,) for f in films], "id string")
+    # 40 films of one person are 1,600 pairs
+    got = related_films(ids, genres, [links], pairs_per_task=50)
+    assert "hashpartitioning(related_id" in (plan := got._jdf.queryExecution().toString()) and ", 32)" in plan
+    assert sorted(r["related_id"] for r in got.where("movie_id = 'm00'").collect()) == films[1:6]
