@@ -16,7 +16,6 @@ earlier iterations.
 from __future__ import annotations
 
 from functools import reduce
-from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -80,31 +79,34 @@ def connected_components(edges: DataFrame, rows_per_task: int = 1_000_000) -> Da
     return members.unionByName(roots.select("node", F.col("node").alias("root")))
 
 
-def bfs_levels(links: DataFrame, source: DataFrame) -> DataFrame:
+def bfs_levels(links: DataFrame, source: DataFrame, small: int = 500_000) -> DataFrame:
     """Breadth-first levels on a bipartite graph of (left, right) links.
 
     ``source`` holds the starting left node(s) in column ``left``.  Two left
     nodes are adjacent when they share a right node.  Returns (left,
     distance) for every reachable left node.
 
-    Each level is one plan (frontier -> right nodes -> left nodes, minus
-    every left node already reached) materialised by one checkpoint; the
-    reached set is the union of the per-level checkpoints, so nothing
-    already reached is rewritten.
+    Each level is two joins (frontier -> right nodes -> left nodes, minus
+    the left nodes of the last two levels, as neighbours are never further
+    apart), each materialised by one checkpoint.  Up to ``small`` nodes are
+    broadcast to the links, which are then not shuffled; only the few levels
+    that hold much of the graph shuffle them.
     """
     links = checkpointed(links.select("left", "right").distinct())
-    levels = [checkpointed(source.select("left").distinct().withColumn("distance", F.lit(0).cast("long")))]
-    frontier = levels[0]
-    for level in count(1):
-        reached = reduce(lambda a, b: a.unionByName(b), [lv.select("left") for lv in levels])
-        rights = frontier.select("left").join(links, "left").select("right").distinct()
-        lefts = rights.join(links, "right").select("left").distinct().join(reached, "left", "left_anti")
-        new = checkpointed(lefts.withColumn("distance", F.lit(level).cast("long")))
-        if new.isEmpty():
-            break
-        levels.append(new)
-        frontier = new
-    return reduce(lambda a, b: a.unionByName(b), levels)
+
+    def across(nodes: DataFrame, size: int, side: str, other: str) -> DataFrame:
+        nodes = F.broadcast(nodes) if size <= small else nodes
+        return links.join(nodes, side, "left_semi").select(other).distinct()
+
+    levels = [checkpointed(source.select("left").distinct())]
+    size = levels[0].count()
+    while size:
+        rights = checkpointed(across(levels[-1], size, "left", "right"))
+        lefts = across(rights, rights.count(), "right", "left")
+        seen = reduce(DataFrame.unionByName, levels[-2:])
+        levels.append(checkpointed(lefts.join(seen, "left", "left_anti")))
+        size = levels[-1].count()
+    return reduce(DataFrame.unionByName, [nodes.withColumn("distance", F.lit(i).cast("long")) for i, nodes in enumerate(levels)])
 
 
 def pagerank(

@@ -86,3 +86,11 @@ def test_components_spread_a_node_with_many_edges(spark):
     table = spark.createDataFrame(edges, "a long, b long")
     got = {r["node"]: r["root"] for r in graph.connected_components(table, rows_per_task=10).collect()}
     assert got == {n: 0 for n in range(200)} | {n: 300 for n in [*range(300, 321), 900]}
+
+
+def test_levels_do_not_depend_on_what_is_broadcast(spark):
+    links = spark.createDataFrame([(p, f) for f in range(12) for p in (f, f + 1)] + [(50, 50), (3, 3)], "left long, right long")
+    source = spark.createDataFrame([(4,)], "left long")
+    for small in (0, 1, 1000):
+        got = {r["left"]: r["distance"] for r in graph.bfs_levels(links, source, small=small).collect()}
+        assert got == {p: abs(p - 4) for p in range(13)}
