@@ -10,7 +10,7 @@ earlier iterations.
   SoCC 2014); converges in a logarithmic number of rounds and never gathers
   a neighbourhood in one place: each round is a min aggregate and a join.
 * :func:`bfs_levels` -- frontier expansion on a bipartite graph.
-* :func:`pagerank` -- power iteration with damping.
+* :func:`pagerank` -- accelerated iteration with damping.
 """
 
 from __future__ import annotations
@@ -109,72 +109,66 @@ def bfs_levels(links: DataFrame, source: DataFrame, small: int = 500_000) -> Dat
     return reduce(DataFrame.unionByName, [nodes.withColumn("distance", F.lit(i).cast("long")) for i, nodes in enumerate(levels)])
 
 
-def pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tol: float = 1e-5,
-    round_steps: int = 10,
-    max_rounds: int = 100,
-    rows_per_task: int = 1_000_000,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, rows_per_task: int = 1_000_000) -> DataFrame:
+    """PageRank of an undirected graph given as (a, b) edges: (node, rank).
+
+    Every node stands on both sides of a bipartite graph, with half its rank
+    on each.
+    """
+    both = edges.select(F.col("a").alias("left"), F.col("b").alias("right")).unionByName(
+        edges.select(F.col("b").alias("left"), F.col("a").alias("right"))
+    )
+    ranks = bipartite_pagerank(both.distinct(), damping, tol, rows_per_task)
+    return ranks.groupBy("node").agg(F.sum("rank").alias("rank"))
+
+
+def bipartite_pagerank(
+    links: DataFrame, damping: float = 0.85, tol: float = 1e-5, rows_per_task: int = 1_000_000, max_steps: int = 200
 ) -> DataFrame:
-    """PageRank of an undirected graph given as distinct (a, b) edges.
+    """PageRank of a bipartite graph given as distinct (left, right) links.
 
     r(v) = (1 - d)/N + d * sum over neighbours u of r(u)/deg(u).  Starts
-    from the degree distribution (the undamped stationary vector).  Steps
-    run in rounds of ``round_steps``: inside a round the steps stay lazy
-    (one plan, no intermediate jobs); at the end of a round the last two
-    iterates two steps apart are checkpointed and combined as
-    (x[k+2] - d^2 x[k]) / (1 - d^2), which removes the error components
-    that decay slowest (eigenvalues +1 and -1 of the walk, the latter
-    present because the credit graph is bipartite).  Stops when the largest
-    relative change over those two steps is below ``tol``; the remaining
-    error is then a few times ``tol`` smaller.  Returns (node, rank).
+    from the degree distribution (the undamped stationary vector).  As links
+    only lead from one side to the other, every step renews one side from
+    the other, in turn.  A step goes further than the sum alone, by the
+    factors of the cyclic Chebyshev method (Golub and Varga, 1961), so the
+    error falls to 0.56 of its size each time and not to 0.85.  Stops when
+    the last step of either side changed no rank by more than ``tol`` of it.
+    A node with more than ``rows_per_task`` links is spread over several
+    tasks.  Returns (side, node, rank), side being ``left`` or ``right``.
     """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    degree = both.groupBy("a").agg(F.count(F.lit(1)).alias("deg"))
-    stats = degree.agg(F.count(F.lit(1)).alias("n"), F.sum("deg").alias("m")).first()
-    n, two_m = int(stats["n"]), float(stats["m"])
-    teleport = (1.0 - damping) / n
-    # a node with very many edges is spread over several salts once, here;
-    # every step then repeats only that node's rank row per salt
-    hot = checkpointed(hot_keys(both.withColumnRenamed("a", "src"), "src", rows_per_task))
-    weighted = both.join(degree, "a").select(F.col("a").alias("src"), F.col("b").alias("dst"), (F.lit(1.0) / F.col("deg")).alias("w"))
-    if hot.isEmpty():
-        edges_by_src = checkpointed(weighted)
-        salted = None
-
-        def step(ranks: DataFrame) -> DataFrame:
-            contrib = edges_by_src.join(ranks.withColumnRenamed("node", "src"), "src")
-            return _rank_update(contrib, teleport, damping)
-    else:
-        # kept partitioned on (src, salt) across steps, so that each step
-        # shuffles only the rank side; a cached relation keeps its
-        # partitioning (a checkpoint does not) and its short lineage is cheap
-        # to recompute after a lost executor
-        salted = salt_big_side(weighted, "src", hot).repartition(F.col("src"), F.col(SALT)).persist(StorageLevel.MEMORY_AND_DISK)
-        salted.count()
-
-        def step(ranks: DataFrame) -> DataFrame:
-            spread = salt_small_side(ranks.withColumnRenamed("node", "src"), "src", hot)
-            return _rank_update(salted.join(spread, ["src", SALT]), teleport, damping)
-
-    ranks = checkpointed(degree.select(F.col("a").alias("node"), (F.col("deg") / F.lit(two_m)).alias("rank")))
-    d2 = damping * damping
-    for _ in range(max_rounds):
-        for _ in range(round_steps - 2):
-            ranks = step(ranks)
-        before = checkpointed(ranks)
-        after = checkpointed(step(step(before)))
-        paired = after.join(before.withColumnRenamed("rank", "old"), "node")
-        change = paired.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("c")).first()["c"]
-        ranks = checkpointed(paired.select("node", ((F.col("rank") - F.lit(d2) * F.col("old")) / F.lit(1.0 - d2)).alias("rank")))
-        if change is not None and change < tol:
-            if salted is not None:
-                salted.unpersist()
-            return ranks
+    links = checkpointed(links.select("left", "right"))
+    degrees = {side: checkpointed(links.groupBy(side).agg(F.count(F.lit(1)).alias("deg"))) for side in ("left", "right")}
+    n, m = sum(nodes.count() for nodes in degrees.values()), links.count()
+    hot = {side: checkpointed(hot_keys(links, side, rows_per_task)) for side in degrees}
+    # kept partitioned by either side, so that steps shuffle ranks and sums but
+    # no links; a cached relation keeps its partitioning once it is filled
+    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = {}
+    for side in degrees:
+        kept[side] = salt_big_side(links, side, hot[side]).repartition(parts, side, SALT).persist(StorageLevel.MEMORY_AND_DISK)
+        kept[side].count()
+    teleport = (1.0 - damping) / max(n, 1)
+    ranks = {side: nodes.withColumn("rank", F.col("deg") / F.lit(2.0 * m)) for side, nodes in degrees.items()}
+    changes, factor = {"left": None, "right": None}, 1.0
+    for step in range(max_steps):
+        side, other = ("right", "left") if step % 2 == 0 else ("left", "right")
+        sent = ranks[other].select(other, (F.col("rank") / F.col("deg")).alias("part"))
+        spread = salt_small_side(sent, other, hot[other])
+        summed = kept[other].join(spread, [other, SALT]).groupBy(side).agg(F.sum("part").alias("sum"))
+        target = F.lit(teleport) + F.lit(damping) * F.col("sum")
+        renewed = ranks[side].join(summed, side).select(
+            side, "deg", (F.col("rank") + F.lit(factor) * (target - F.col("rank"))).alias("rank"), F.col("rank").alias("old")
+        )
+        ranks[side] = checkpointed(renewed)
+        changes[side] = ranks[side].agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.abs("rank"))).first()[0] or 0.0
+        ranks[side] = ranks[side].drop("old")
+        if None not in changes.values() and max(changes.values()) < tol:
+            for cached in kept.values():
+                cached.unpersist()
+            return reduce(
+                DataFrame.unionByName,
+                [nodes.select(F.lit(name).alias("side"), F.col(name).alias("node"), "rank") for name, nodes in ranks.items()],
+            )
+        factor = 1 / (1 - damping**2 / 2) if step == 0 else 1 / (1 - damping**2 * factor / 4)
     raise RuntimeError("pagerank did not converge")
-
-
-def _rank_update(contrib: DataFrame, teleport: float, damping: float) -> DataFrame:
-    summed = contrib.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("w")).alias("s"))
-    return summed.select("node", (F.lit(teleport) + F.lit(damping) * F.col("s")).alias("rank"))

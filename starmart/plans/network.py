@@ -11,14 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.graph import bfs_levels, connected_components, pagerank
+from ..operators.graph import bfs_levels, bipartite_pagerank, connected_components
 from ..operators.skew import salted_join
 from ..runtime import checkpointed
 
-# node labels
-_PERSON = "1"
-_FILM = "2"
-
 
 def credit_links(director_credits: DataFrame, cast_credits: DataFrame) -> DataFrame:
     """Distinct (person_id, movie_id) credits as director or cast."""
@@ -29,12 +25,6 @@ def credit_links(director_credits: DataFrame, cast_credits: DataFrame) -> DataFr
     )
 
 
-def _labelled_edges(links: DataFrame) -> DataFrame:
-    return links.select(
-        F.concat(F.lit(_PERSON), "person_id").alias("a"), F.concat(F.lit(_FILM), "movie_id").alias("b")
-    )
-
-
 def _numbered(links: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``links`` as edges between numbers, which take less room than ids in
     every later step, and the numbers: edges (a: person, b: film), people
@@ -76,9 +66,10 @@ def separation_from_top_director(director_credits: DataFrame, cast_credits: Data
 
 def collaboration_rank(director_credits: DataFrame, cast_credits: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of people and films over the credit graph."""
-    ranks = pagerank(_labelled_edges(credit_links(director_credits, cast_credits)), damping=damping)
-    return ranks.select(
-        F.expr("substring(node, 2)").alias("node_id"),
-        F.when(F.col("node").startswith(_PERSON), F.lit("person")).otherwise(F.lit("film")).alias("kind"),
-        F.col("rank").cast("double").alias("rank"),
+    edges, people, films = _numbered(credit_links(director_credits, cast_credits))
+    ranks = bipartite_pagerank(edges.toDF("left", "right"), damping=damping)
+    nodes = people.select(F.col("person_id").alias("node_id"), F.lit("person").alias("kind"), F.col("a").alias("node")).unionByName(
+        films.select(F.col("movie_id").alias("node_id"), F.lit("film").alias("kind"), F.col("b").alias("node"))
     )
+    # people have even numbers and films odd ones
+    return nodes.join(ranks, "node").select("node_id", "kind", "rank")

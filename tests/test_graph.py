@@ -94,3 +94,20 @@ def test_levels_do_not_depend_on_what_is_broadcast(spark):
     for small in (0, 1, 1000):
         got = {r["left"]: r["distance"] for r in graph.bfs_levels(links, source, small=small).collect()}
         assert got == {p: abs(p - 4) for p in range(13)}
+
+
+def test_rank_settles_within_thirty_steps(spark):
+    links = [(p, f) for f in range(12) for p in (f, f + 1, 20)] + [(50, 50)]
+    table = spark.createDataFrame(links, "left long, right long")
+    adj = defaultdict(set)
+    for p, f in links:
+        adj["left", p].add(("right", f))
+        adj["right", f].add(("left", p))
+    want = dict.fromkeys(adj, 1.0 / len(adj))
+    for _ in range(300):
+        want = {v: 0.15 / len(adj) + 0.85 * sum(want[u] / len(adj[u]) for u in adj[v]) for v in adj}
+    for rows_per_task in (3, 1000):
+        ranks = graph.bipartite_pagerank(table, rows_per_task=rows_per_task, max_steps=30).collect()
+        got = {(r["side"], r["node"]): r["rank"] for r in ranks}
+        assert got.keys() == want.keys()
+        assert all(abs(got[v] - want[v]) <= 1e-5 * want[v] for v in want)
