@@ -13,6 +13,7 @@ nothing is shuffled, and a task that is run again gives the same sequences.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -152,6 +153,10 @@ class Alphabet(dict):
         return self[letter]
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordTokenizer(dict):
     """Token ids of words as little-endian unsigned 32-bit numbers; those of
     words seen before are remembered.
@@ -165,31 +170,38 @@ class WordTokenizer(dict):
 
     def __init__(self, path: str, remembered_bytes: int = 30_000_000, longest: int = 64):
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         # a word takes about 160 bytes with its ids and its place
         self.remembered, self.longest = remembered_bytes // 160, longest
         self.alphabet = Alphabet(self.tokenizer) if self.tokenizer.pre_tokenizer else {}
         self.parts_marks = self._whole("Wörd#,!") == self._letters("wörd") + self._whole("#,!")
 
     def _whole(self, word: str) -> bytes:
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
     def _letters(self, word: str) -> bytes:
-        tokens = self.tokenizer.model.tokenize(word.translate(self.alphabet))
-        return np.array([token.id for token in tokens], dtype="<u4").tobytes()
+        return _packed([token.id for token in self.model.tokenize(word.translate(self.alphabet))])
 
-    def __missing__(self, word: str) -> bytes:
-        parts = _LETTERS_MARKS(word) if self.parts_marks else None
-        if parts is None:
-            ids = self._whole(word)
-        else:
-            letters, marks = parts[1].lower(), parts[2]
-            ids = self._letters(word) if letters == word else self[letters] + (self[marks] if marks else b"")
+    def _remember(self, word: str, ids: bytes) -> bytes:
         if len(word) <= self.longest:
             if len(self) >= self.remembered:
                 self.clear()
             self[word] = ids
         return ids
 
+    def __missing__(self, word: str) -> bytes:
+        parts = _LETTERS_MARKS(word) if self.parts_marks else None
+        if parts is None:
+            return self._remember(word, self._whole(word))
+        letters, marks = parts.groups()
+        letters = letters.lower()
+        ids = self.get(letters)
+        if ids is None:
+            # most new words stay rare: their other spellings would only take room
+            ids = self._remember(letters, self._letters(letters))
+            return ids + self[marks] if marks else ids
+        return self._remember(word, ids + self[marks] if marks else ids)
+
     def encode(self, text: str) -> bytes:
         """The ids of ``text``."""
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))

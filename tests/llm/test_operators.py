@@ -135,6 +135,14 @@ def test_word_tokenizer_gives_the_tokenizers_ids():
         assert words.encode(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
 
 
+def test_word_tokenizer_keeps_spellings_of_known_words_only():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words = packing.WordTokenizer(path)
+    first = words.encode("Thorvel,")
+    assert "thorvel" in words and "Thorvel," not in words
+    assert words.encode("Thorvel,") == first and "Thorvel," in words
+
+
 def test_fingerprints_merge_and_estimate(spark, docs):
     a, b = invented(1, 900), invented(2, 500) + " " + invented(1, 900)
     parts = spark.createDataFrame(
