@@ -240,6 +240,17 @@ def test_language_model_scores(docs, texts, nothing):
     assert lm_scoring.score_texts(nothing, F.lit(True)).count() == 0
 
 
+def test_order_of_words_counts(spark):
+    """Texts made up for the test: the same words in a known and in another order."""
+    ordered = "red fox runs over green hills " * 5
+    mixed = "hills over red green runs fox " * 5
+    rows = [(i, ordered) for i in range(400)] + [(1000, ordered), (1001, mixed)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    scored = {r["doc_id"]: r for r in lm_scoring.score_texts(texts, F.col("doc_id") < 1000).collect()}
+    assert abs(scored[1000]["base_score"] - scored[1001]["base_score"]) < 1e-6
+    assert scored[1000]["score"] > scored[1001]["score"] + 5
+
+
 def test_model_gives_a_distribution_and_learns():
     """The probabilities of all one-byte endings of a token sum to at most one."""
     counts = np.zeros((2, 1 << lm_scoring.SLOT_BITS), dtype=np.float32)
