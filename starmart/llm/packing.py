@@ -18,7 +18,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -139,7 +140,8 @@ class Packer:
 
 
 #: Latin letters, each a character of its own in lower case too, and the marks behind them.
-_LETTERS_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-/:-@\[-`{-~]*)").fullmatch
+_LETTERS, _MARKS = r"[A-Za-zÀ-ÖØ-öø-įı-ɏ]+", r"[!-/:-@\[-`{-~]*"
+_LETTERS_MARKS = re.compile(f"({_LETTERS})({_MARKS})").fullmatch
 
 
 class Alphabet(dict):
@@ -153,6 +155,16 @@ class Alphabet(dict):
         return self[letter]
 
 
+#: Token ids of words, four bytes each.
+_IDS = pa.large_binary()
+_NO_IDS = pa.scalar(b"", _IDS)
+_NOTHING = pa.array([], pa.string()), pa.array([], _IDS)
+
+
+def _strings(words: pa.Array) -> list[str]:
+    return words.to_numpy(zero_copy_only=False).tolist()
+
+
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
@@ -173,6 +185,7 @@ class WordTokenizer(dict):
         self.model = self.tokenizer.model
         # a word takes about 160 bytes with its ids and its place
         self.remembered, self.longest = remembered_bytes // 160, longest
+        self.remembered_bytes, self.known = remembered_bytes, _NOTHING
         self.alphabet = Alphabet(self.tokenizer) if self.tokenizer.pre_tokenizer else {}
         self.parts_marks = self._whole("Wörd#,!") == self._letters("wörd") + self._whole("#,!")
 
@@ -206,6 +219,52 @@ class WordTokenizer(dict):
         """The ids of ``text``."""
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each of ``texts``; a word that many of them hold is looked up once."""
+        split = pc.split_pattern(pc.replace_substring(texts.cast(pa.string()), "\n", " "), " ")
+        words = split.values.dictionary_encode()
+        ids = self._distinct(words.dictionary).take(words.indices)
+        return (joined.as_py() for joined in pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), _NO_IDS))
+
+    def _distinct(self, words: pa.Array) -> pa.Array:
+        """The ids of each of ``words``."""
+        if not self.parts_marks:
+            return self._looked_up(words)
+        parts = pc.extract_regex(words, f"^(?P<letters>{_LETTERS})(?P<marks>{_MARKS})$")
+        letters = pc.utf8_lower(pc.struct_field(parts, "letters")).dictionary_encode()
+        marks = pc.struct_field(parts, "marks").dictionary_encode()
+        ids = pc.binary_join_element_wise(
+            self._known_letters(letters.dictionary).take(letters.indices),
+            self._looked_up(marks.dictionary).take(marks.indices),
+            _NO_IDS,
+        )
+        other = parts.is_null()
+        return pc.replace_with_mask(ids, other, self._looked_up(words.filter(other)))
+
+    def _looked_up(self, words: pa.Array) -> pa.Array:
+        return pa.array(map(self.__getitem__, _strings(words)), _IDS)
+
+    def _known_letters(self, words: pa.Array) -> pa.Array:
+        """The ids of each of ``words``, all lower-case letters.  These are most
+        of the different words, so they are remembered in arrays, which take a
+        fraction of the room."""
+        known, ids = self.known
+        at = pc.index_in(words, known)
+        new = words.filter(at.is_null())
+        ids = pa.concat_arrays([ids, pa.array(map(self._letters, _strings(new)), _IDS)])
+        at = pc.replace_with_mask(at, at.is_null(), pa.array(range(len(known), len(ids)), pa.int32()))
+        found = ids.take(at)
+        self.known = pa.concat_arrays([known, new]), ids
+        if self._room() > self.remembered_bytes:
+            self.known = words, found
+        if self._room() > self.remembered_bytes:
+            self.known = _NOTHING
+        return found
+
+    def _room(self) -> int:
+        """Bytes taken by the remembered letters, with about 40 for each word while it is searched for."""
+        return sum(part.nbytes for part in self.known) + 40 * len(self.known[0])
+
 
 _tokenizers: dict[str, WordTokenizer] = {}
 
@@ -216,6 +275,14 @@ def _tokenizer(path: str) -> WordTokenizer:
     return _tokenizers[path]
 
 
+def _portions(batch: pa.RecordBatch, size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch``, about so many bytes of text at a time."""
+    lengths = pc.add(pc.binary_length(batch["prompt"]), pc.binary_length(batch["text"])).cast(pa.int64())
+    cuts = np.flatnonzero(np.diff(lengths.to_numpy().cumsum() // size)) + 1
+    for first, end in zip([0, *cuts], [*cuts, len(batch)]):
+        yield batch.slice(first, end - first)
+
+
 def pack_texts(
     docs: DataFrame,
     tokenizer_path: str,
@@ -238,7 +305,7 @@ def pack_texts(
     columns.append((F.coalesce(prompt, F.lit("")) if prompt else F.lit("")).alias("prompt"))
     end = np.array([end_id], dtype="<u4").tobytes()
 
-    def rows(sequences: Iterator[list[Piece]], packer: Packer) -> pd.DataFrame:
+    def rows(sequences: Iterator[list[Piece]], packer: Packer, key_type: pa.DataType) -> pa.RecordBatch:
         out = []
         for placed in sequences:
             if not placed:
@@ -250,20 +317,23 @@ def pack_texts(
                 out.append((p.key, p.start, p.length, p.length - p.prompt, bytes(p.ids), p.doc_tokens, number, offset))
                 offset += p.length
         names = ["doc_id", "start", "length", "loss_tokens", "ids", "doc_tokens", "sequence_id", "offset"]
-        return pd.DataFrame(out, columns=names)
+        types = {"doc_id": key_type, "ids": pa.binary()}
+        columns = zip(*out) if out else [()] * len(names)
+        return pa.record_batch([pa.array(c, types.get(n, pa.int64())) for n, c in zip(names, columns)], names)
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, packer = _tokenizer(tokenizer_path), Packer(limits, waiting, cut)
-        for batch in batches:
-            # object values: a null among the ids must not turn them into floats
-            for key, text, before in zip(batch["doc_id"].astype(object), batch["text"], batch["prompt"]):
-                head = tokenizer.encode(before)
-                ids = memoryview(head + tokenizer.encode(text) + end)
-                total = len(ids) // _ID_BYTES
-                packer.add(Piece(None if pd.isna(key) else key, 0, ids, len(head) // _ID_BYTES, total))
+        key_type = None
+        for portion in (portion for batch in batches for portion in _portions(batch)):
+            key_type = portion["doc_id"].type
+            heads, bodies = tokenizer.encode_all(portion["prompt"]), tokenizer.encode_all(portion["text"])
+            for key, head, body in zip(portion["doc_id"].to_pylist(), heads, bodies):
+                ids = memoryview(head + body + end)
+                packer.add(Piece(key, 0, ids, len(head) // _ID_BYTES, len(ids) // _ID_BYTES))
                 if packer.full():
-                    yield rows(packer.until(waiting // 2), packer)
-        yield rows(packer.rest(), packer)
+                    yield rows(packer.until(waiting // 2), packer, key_type)
+        if packer.pieces:
+            yield rows(packer.rest(), packer, key_type)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select(*columns).mapInPandas(pack, f"doc_id {id_type}, {_OUTPUT}")
+    return docs.select(*columns).mapInArrow(pack, f"doc_id {id_type}, {_OUTPUT}")

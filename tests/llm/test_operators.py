@@ -9,6 +9,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -135,6 +136,22 @@ def test_word_tokenizer_gives_the_tokenizers_ids():
         assert words.encode(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
 
 
+def test_words_of_many_texts_are_tokenised_once():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    odd = ["", None, " \n ", "it's IT'S !'s a\nb", "\u0130stanbul I\u0131", "a\u0301b e\u0301", "x\x1c\x85z\u3000q", "y" * 300]
+    letters = [f"a{chr(c)}b!{chr(c)} {chr(c)}" for c in range(0x530)]
+    texts = [text or "" for text in odd] + letters + [text.upper() for text in letters] + [invented(i, 50) for i in range(300)]
+    for room in (30_000_000, 20_000, 0):
+        words, single, asked = packing.WordTokenizer(path, room), packing.WordTokenizer(path), []
+        spell = words._letters
+        words._letters = lambda word: asked.append(word) or spell(word)
+        for _ in range(2):
+            assert list(words.encode_all(pa.array(texts))) == [single.encode(text) for text in texts]
+        # without room to remember words, each is still tokenised once for all texts
+        assert max(Counter(asked).values()) <= (1 if room == 30_000_000 else 2)
+    assert list(words.encode_all(pa.array([], pa.string()))) == []
+
+
 def test_word_tokenizer_keeps_spellings_of_known_words_only():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     words = packing.WordTokenizer(path)
